@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.functions.columns import ReportWindow
 from donorlens.operators import relations as R
-from donorlens.plans import daily, members
+from donorlens.plans import daily, giving, members, quality, subscriptions
+from donorlens.sources import store
 from donorlens.sources.tables import load_tables
 
 STANDARD_RUN = ReportWindow(start=dt.date(2022, 1, 1), as_of=dt.date(2023, 7, 1), tz="America/New_York")
@@ -40,8 +41,18 @@ def member_subscription_stats(spark: SparkSession, tables_dir: str) -> DataFrame
     return members.member_subscription_stats(load_tables(spark, tables_dir))
 
 
+def _stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Publish `df` as the new version of stored table `name` and read it back."""
+    spark = df.sparkSession
+    root = store.shared_root(spark)
+    store.publish(df, root, name, partition_by=partition_by)
+    return store.read_current(spark, root, name)
+
+
 def member_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return members.member_overview(load_tables(spark, tables_dir), STANDARD_RUN.tz)
+    """Writes the sorted overview as a stored table and returns it in identity order."""
+    report = members.member_overview(load_tables(spark, tables_dir), STANDARD_RUN.tz)
+    return _stored(report, "member_overview").orderBy(*members.IDENTITY)
 
 
 def member_overview_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +79,14 @@ daily_new_one_time = _daily(daily.daily_new_one_time)
 daily_renewed_one_time = _daily(daily.daily_renewed_one_time)
 daily_total_one_time = _daily(daily.daily_total_one_time)
 daily_recurring_churn = _daily(daily.daily_recurring_churn)
-daily_breakdown = _daily(daily.daily_breakdown)
+
+
+def daily_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the long daily report as a stored table and returns it."""
+    report = daily.daily_breakdown(load_tables(spark, tables_dir), STANDARD_RUN)
+    return _stored(report, "daily_breakdown")
+
+
 daily_breakdown_wide = _daily(daily.daily_breakdown_wide)
 monthly_breakdown = _daily(daily.monthly_breakdown)
 same_day_signup_matches = _daily(daily.same_day_signup_matches)
@@ -80,3 +98,73 @@ def rolling_7day_one_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def existing_donor_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.existing_donor_cohort(load_tables(spark, tables_dir), STANDARD_RUN.as_of, STANDARD_RUN.tz)
+
+
+def _table_job(plan, stored_as: str | None = None):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        result = plan(load_tables(spark, tables_dir))
+        return _stored(result, stored_as) if stored_as else result
+
+    job.__name__ = plan.__name__
+    job.__doc__ = plan.__doc__
+    return job
+
+
+dedup_charges = _table_job(quality.dedup_charges, "dedup_charges")
+orphan_charges = _table_job(quality.orphan_charges, "orphan_charges")
+email_quality_issues = _table_job(quality.email_quality_issues)
+email_identity_conflicts = _table_job(quality.email_identity_conflicts)
+shared_provider_ids = _table_job(quality.shared_provider_ids)
+cancellation_latest = _table_job(quality.cancellation_latest, "cancellation_latest")
+unknown_subscription_cancellations = _table_job(quality.unknown_subscription_cancellations,
+                                                "unknown_subscription_cancellations")
+stale_subscription_status = _table_job(quality.stale_subscription_status)
+refund_flag_mismatches = _table_job(quality.refund_flag_mismatches)
+validate_source_tables = _table_job(quality.validate_source_tables, "source_table_violations")
+top_donors = _table_job(giving.top_donors)
+member_value_deciles = _table_job(giving.member_value_deciles)
+gift_amount_distribution = _table_job(giving.gift_amount_distribution)
+member_gift_intervals = _table_job(giving.member_gift_intervals)
+donor_reactivation = _table_job(giving.donor_reactivation)
+member_running_total = _table_job(giving.member_running_total)
+recurring_amount_changes = _table_job(giving.recurring_amount_changes)
+subscription_tenure = _table_job(subscriptions.subscription_tenure)
+subscription_status_summary = _table_job(subscriptions.subscription_status_summary)
+one_time_to_recurring_conversions = _table_job(subscriptions.one_time_to_recurring_conversions)
+
+
+def _tz_job(plan):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return plan(load_tables(spark, tables_dir), STANDARD_RUN.tz)
+
+    job.__name__ = plan.__name__
+    job.__doc__ = plan.__doc__
+    return job
+
+
+monthly_giving_summary = _tz_job(giving.monthly_giving_summary)
+donor_cohort_retention = _tz_job(giving.donor_cohort_retention)
+gifts_by_hour_of_week = _tz_job(giving.gifts_by_hour_of_week)
+year_end_campaign = _tz_job(giving.year_end_campaign)
+failed_charge_rate_daily = _daily(giving.failed_charge_rate_daily)
+refunds_daily = _daily(giving.refunds_daily)
+
+
+def member_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return giving.member_rfm_scores(load_tables(spark, tables_dir), STANDARD_RUN.as_of, STANDARD_RUN.tz)
+
+
+def lapsed_recurring_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subscriptions.lapsed_recurring_donors(load_tables(spark, tables_dir), STANDARD_RUN.as_of, STANDARD_RUN.tz)
+
+
+def snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.snapshot_gaps(spark, load_tables(spark, tables_dir), STANDARD_RUN)
+
+
+def active_subscribers_recomputed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subscriptions.active_subscribers_recomputed(spark, load_tables(spark, tables_dir), STANDARD_RUN)
+
+
+def monthly_churn_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subscriptions.monthly_churn_rate(spark, load_tables(spark, tables_dir), STANDARD_RUN)
