@@ -26,6 +26,8 @@ ONE_TIME_DESCRIPTION = "contribution unique"
 # Substring that the daily report uses to tell one-time from recurring charges.
 UNIQUE_MARKER = "%unique%"
 SUCCEEDED = "succeeded"
+# One character of white space in the Unicode sense (Java regular expression class).
+WHITESPACE = r"[\s\p{Z}\x{85}\x{1C}-\x{1F}]"
 
 
 def today_in(tz: str) -> dt.date:

@@ -53,8 +53,8 @@ def email_quality_issues(t: Tables) -> DataFrame:
     the JVM.
     """
     e = F.col("email")
-    blank = e.rlike(r"^[\s\p{Z}]+$")
-    padded = e.rlike(r"^[\s\p{Z}]|[\s\p{Z}]$")
+    blank = e.rlike("^" + C.WHITESPACE + "+$")
+    padded = e.rlike("^" + C.WHITESPACE + "|" + C.WHITESPACE + "$")
     issue = (
         F.when(e.isNull(), F.lit("null"))
         .when(e == F.lit(""), F.lit("empty"))
@@ -64,10 +64,13 @@ def email_quality_issues(t: Tables) -> DataFrame:
     return t.dim_customer.select("id_customer", "email", issue.alias("issue")).where(F.col("issue").isNotNull())
 
 
+_EDGE_WS = "^" + C.WHITESPACE + "+|" + C.WHITESPACE + "+$"
+
+
 def normalised_email(e="email"):
     """Email trimmed of surrounding white space and lowercased."""
     col = F.col(e) if isinstance(e, str) else e
-    return F.lower(F.regexp_replace(col, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+    return F.lower(F.regexp_replace(col, _EDGE_WS, ""))
 
 
 def email_identity_conflicts(t: Tables) -> DataFrame:
@@ -140,7 +143,7 @@ def unknown_subscription_cancellations(t: Tables) -> DataFrame:
 
 def stale_subscription_status(t: Tables) -> DataFrame:
     """Subscriptions still marked open although a cancellation event exists for them."""
-    open_status = F.lower(F.trim(F.regexp_replace(F.col("status"), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")))
+    open_status = F.lower(F.trim(F.regexp_replace(F.col("status"), _EDGE_WS, "")))
     details = t.dim_subscription_detail.where(open_status.isin("active", "past_due", "trialing"))
     last_cancel = t.cancelled_subscription.groupBy(F.col("id").alias("id_subscription_detail")).agg(
         F.max("canceled_at").alias("last_canceled_at")
