@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.functions.columns import ReportWindow
 from donorlens.operators import relations as R
-from donorlens.plans import daily, giving, members, quality, subscriptions
+from donorlens.plans import approx, daily, giving, identity, members, quality, subscriptions
 from donorlens.sources import store
+from donorlens.streaming import streams
 from donorlens.sources.tables import load_tables
 
 STANDARD_RUN = ReportWindow(start=dt.date(2022, 1, 1), as_of=dt.date(2023, 7, 1), tz="America/New_York")
@@ -168,3 +169,62 @@ def active_subscribers_recomputed(spark: SparkSession, tables_dir: str) -> DataF
 
 def monthly_churn_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subscriptions.monthly_churn_rate(spark, load_tables(spark, tables_dir), STANDARD_RUN)
+
+
+def member_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.member_identity_resolution(load_tables(spark, tables_dir))
+
+
+def person_giving_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.person_giving_summary(load_tables(spark, tables_dir), STANDARD_RUN.tz)
+
+
+def approx_daily_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_donors(load_tables(spark, tables_dir), STANDARD_RUN)
+
+
+def approx_monthly_gift_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_monthly_gift_quantiles(load_tables(spark, tables_dir), STANDARD_RUN.tz)
+
+
+def approx_heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_customers(load_tables(spark, tables_dir))
+
+
+# Streams read the fact table's file in the tables folder; the window has no end.
+STREAM_WINDOW = ReportWindow(start=STANDARD_RUN.start, as_of=None, tz=STANDARD_RUN.tz)
+
+
+def stream_charge_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_charge_dedup(spark, streams.StreamSource.table_file(tables_dir, "fact_charge"))
+
+
+def stream_recurring_collected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_recurring_collected(
+        spark, streams.StreamSource.table_file(tables_dir, "fact_charge"), load_tables(spark, tables_dir), STREAM_WINDOW
+    )
+
+
+def stream_total_one_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_total_one_time(
+        spark, streams.StreamSource.table_file(tables_dir, "fact_charge"), load_tables(spark, tables_dir), STREAM_WINDOW
+    )
+
+
+def stream_recurring_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_recurring_churn(
+        spark, streams.StreamSource.table_file(tables_dir, "cancelled_subscription"), STREAM_WINDOW
+    )
+
+
+def stream_active_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_active_subscribers(
+        spark, streams.StreamSource.table_file(tables_dir, "fact_history_subscription"), STREAM_WINDOW
+    )
+
+
+def stream_member_global_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_member_global_stats(
+        spark, streams.StreamSource.table_file(tables_dir, "fact_charge"), load_tables(spark, tables_dir),
+        STANDARD_RUN.tz,
+    )
