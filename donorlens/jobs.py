@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.functions.columns import ReportWindow
 from donorlens.operators import relations as R
-from donorlens.plans import approx, daily, giving, identity, members, quality, subscriptions
+from donorlens.plans import approx, daily, giving, identity, members, quality, scheduled, subscriptions
 from donorlens.sources import store
 from donorlens.streaming import streams
 from donorlens.sources.tables import load_tables
@@ -228,3 +228,17 @@ def stream_member_global_stats(spark: SparkSession, tables_dir: str) -> DataFram
         spark, streams.StreamSource.table_file(tables_dir, "fact_charge"), load_tables(spark, tables_dir),
         STANDARD_RUN.tz,
     )
+
+
+def nightly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nightly run for the standard run date, writing under the shared folder."""
+    return scheduled.nightly_reports(spark, tables_dir, store.shared_root(spark) + "/reports",
+                                     as_of=STANDARD_RUN.as_of, start=STANDARD_RUN.start, tz=STANDARD_RUN.tz)
+
+
+def daily_breakdown_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three consecutive daily runs ending on the standard run date."""
+    last = STANDARD_RUN.as_of
+    dates = [last - dt.timedelta(days=2), last - dt.timedelta(days=1), last]
+    return scheduled.daily_breakdown_refresh(spark, tables_dir, store.shared_root(spark) + "/refresh", dates,
+                                             start=STANDARD_RUN.start, tz=STANDARD_RUN.tz)

@@ -138,3 +138,29 @@ def equal_group(position: Column, total: Column, groups: int) -> Column:
     first = F.floor((position - F.lit(1)) / (q + F.lit(1))).cast("bigint") + F.lit(1)
     rest = r + F.floor((position - big - F.lit(1)) / F.greatest(q, F.lit(1))).cast("bigint") + F.lit(1)
     return F.when(position <= big, first).otherwise(rest).cast("int")
+
+
+def arrival_position(df: DataFrame) -> DataFrame:
+    """Add `position`, the 1-based rank of each row in the frame's stored order.
+
+    Rows keep the order of the scan: monotonically_increasing_id encodes (input
+    partition, index within it), and a table of per-partition counts (one row
+    per input partition) turns that into dense positions without a shuffle of
+    the rows themselves.
+    """
+    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), 33)).withColumn(
+        "_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    )
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
+    offsets = counts.select(
+        "_part",
+        F.coalesce(
+            F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    joined = tagged.join(F.broadcast(offsets), "_part", "inner")
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        (F.col("_offset") + F.col("_idx") + F.lit(1)).cast("bigint").alias("position"),
+    )

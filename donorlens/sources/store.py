@@ -81,20 +81,28 @@ def publish(df: DataFrame, root: str, name: str, *, partition_by: list[str] | No
     `tag` records what the version holds (a run date, a batch number) so that a
     repeated step can recognise its own earlier commit. Returns the version path.
     """
-    spark = df.sparkSession
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    path = f"{root}/{name}/v={version}"
+    version, path = _new_version(root, name)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _commit(df.sparkSession, root, name, version, path, tag)
+    return path
+
+
+def _new_version(root: str, name: str) -> tuple[str, str]:
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    return version, f"{root}/{name}/v={version}"
+
+
+def _commit(spark: SparkSession, root: str, name: str, version: str, path: str, tag: str | None) -> None:
+    """Append the manifest entry that makes a fully written version current."""
     previous = latest_entry(spark, root, name)
     sequence = (previous["sequence"] + 1) if previous else 0
     entry = spark.createDataFrame(
         [(version, path, tag, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sequence)], MANIFEST_SCHEMA
     )
     entry.coalesce(1).write.mode("append").parquet(_manifest_path(root, name))
-    return path
 
 
 def read_current(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -111,3 +119,26 @@ def read_current(spark: SparkSession, root: str, name: str, schema: T.StructType
 def current_tag(spark: SparkSession, root: str, name: str) -> str | None:
     entry = latest_entry(spark, root, name)
     return None if entry is None else entry["tag"]
+
+
+def publish_parts(frames: dict[str, DataFrame], root: str, name: str, *, tag: str | None = None) -> str:
+    """Write several frames as one new version of `name` and commit them together.
+
+    Each frame goes to `<version>/<part>`; the single manifest entry appended
+    afterwards makes all parts current at once.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    version, path = _new_version(root, name)
+    for part, df in frames.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{part}")
+    _commit(spark, root, name, version, path, tag)
+    return path
+
+
+def read_current_part(spark: SparkSession, root: str, name: str, part: str,
+                      schema: T.StructType | None = None) -> DataFrame | None:
+    entry = latest_entry(spark, root, name)
+    if entry is None:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{entry['path']}/{part}")
