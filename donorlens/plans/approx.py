@@ -22,14 +22,33 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_donors(t: Tables, w: C.ReportWindow) -> DataFrame:
-    """Per local day of the window: estimated distinct donors and exact charge count."""
-    v = R.valid_charges(t).where(C.in_window("creation_date", w))
-    agg = v.groupBy(C.local_day("creation_date", w.tz).alias("journee")).agg(
-        F.approx_count_distinct(C.lower_email("email"), rsd=DISTINCT_RSD).cast("double").alias("donors_estimate"),
+def approx_daily_donors(t: Tables, w: C.ReportWindow, exact_below: int = 2000) -> DataFrame:
+    """Per local day of the window: estimated distinct donors and exact charge count.
+
+    Each day gets a HyperLogLog++ estimate. A sketch's error is relative only in
+    expectation, and on a day with a few dozen donors a single register
+    collision already exceeds 5%, so days whose estimate is below `exact_below`
+    are counted exactly by a second, distributed distinct over just those days.
+    The list of such days is bounded by the window's length, so it is broadcast.
+    """
+    v = R.valid_charges(t).where(C.in_window("creation_date", w)).select(
+        C.local_day("creation_date", w.tz).alias("journee"), C.lower_email("email").alias("email")
+    )
+    sketched = v.groupBy("journee").agg(
+        F.approx_count_distinct("email", rsd=DISTINCT_RSD).alias("_estimate"),
         F.count(F.lit(1)).alias("charges"),
     )
-    return agg
+    small_days = sketched.where(F.col("_estimate") < F.lit(exact_below)).select("journee")
+    exact = (
+        v.join(F.broadcast(small_days), "journee", "left_semi")
+        .groupBy("journee", "email").agg(F.lit(1).alias("_one"))
+        .groupBy("journee").agg(F.count("email").alias("_exact"))
+    )
+    return sketched.join(exact, "journee", "left").select(
+        "journee",
+        F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias("donors_estimate"),
+        "charges",
+    )
 
 
 def approx_monthly_gift_quantiles(t: Tables, tz: str = C.DEFAULT_TZ) -> DataFrame:

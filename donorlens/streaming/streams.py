@@ -261,7 +261,16 @@ def stream_member_global_stats(spark: SparkSession, source: StreamSource, t: Tab
         if done is not None and int(done) >= batch_id:
             return
         current = store.read_current(spark, home, "state")
-        merged = batch if current is None else current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        if current is None:
+            merged = batch
+        else:
+            # Identity keys may be null (a missing gender), so rows match null-safely.
+            updated = batch.select(*[F.col(k).alias(f"_u{k}") for k in keys])
+            same = None
+            for k in keys:
+                eq = F.col(k).eqNullSafe(F.col(f"_u{k}"))
+                same = eq if same is None else same & eq
+            merged = current.join(updated, same, "left_anti").unionByName(batch)
         store.publish(merged, home, "state", tag=str(batch_id))
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
