@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.functions.columns import ReportWindow
 from donorlens.operators import relations as R
-from donorlens.plans import approx, daily, giving, identity, members, quality, scheduled, subscriptions
+from donorlens.plans import approx, daily, giving, identity, members, models, quality, scheduled, subscriptions
 from donorlens.sources import store
 from donorlens.streaming import streams
 from donorlens.sources.tables import load_tables
@@ -242,3 +242,19 @@ def daily_breakdown_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     dates = [last - dt.timedelta(days=2), last - dt.timedelta(days=1), last]
     return scheduled.daily_breakdown_refresh(spark, tables_dir, store.shared_root(spark) + "/refresh", dates,
                                              start=STANDARD_RUN.start, tz=STANDARD_RUN.tz)
+
+
+def donor_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.donor_segments(load_tables(spark, tables_dir), STANDARD_RUN.as_of, STANDARD_RUN.tz)
+
+
+def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.monthly_revenue_forecast(load_tables(spark, tables_dir), STANDARD_RUN)
+
+
+def subscription_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.subscription_churn_model(load_tables(spark, tables_dir), STANDARD_RUN.as_of, STANDARD_RUN.tz)
+
+
+def recurring_conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.recurring_conversion_propensity(load_tables(spark, tables_dir), STANDARD_RUN.as_of, STANDARD_RUN.tz)
