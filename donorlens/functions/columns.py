@@ -152,6 +152,13 @@ def mentions_unique(description: Column | str = "description") -> Column:
     return _col(description).ilike(UNIQUE_MARKER)
 
 
+def subscription_type(subscription_id: Column | str = "id_subscription_detail") -> Column:
+    """'recurrent' when the subscription id does not mention 'unique' (any case), else '0'; null gives '0'."""
+    return F.when(~_col(subscription_id).ilike(UNIQUE_MARKER), F.lit("recurrent")).otherwise(F.lit("0")).alias(
+        "subscription_type"
+    )
+
+
 def gift_kind(description: Column | str = "description") -> Column:
     d = _col(description)
     return (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.functions.columns import ReportWindow
 from donorlens.operators import relations as R
-from donorlens.plans import approx, daily, giving, identity, members, models, quality, scheduled, subscriptions
+from donorlens.plans import approx, blocks, daily, giving, identity, members, models, quality, scheduled, subscriptions
 from donorlens.sources import store
 from donorlens.streaming import streams
 from donorlens.sources.tables import load_tables
@@ -64,7 +64,7 @@ def overview_legacy_vs_revised(spark: SparkSession, tables_dir: str) -> DataFram
     return members.overview_legacy_vs_revised(load_tables(spark, tables_dir), STANDARD_RUN.tz)
 
 
-def _daily(part):
+def _standard(part):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return part(load_tables(spark, tables_dir), STANDARD_RUN)
 
@@ -73,13 +73,13 @@ def _daily(part):
     return job
 
 
-daily_new_recurring = _daily(daily.daily_new_recurring)
-daily_recurring_collected = _daily(daily.daily_recurring_collected)
-daily_active_subscribers = _daily(daily.daily_active_subscribers)
-daily_new_one_time = _daily(daily.daily_new_one_time)
-daily_renewed_one_time = _daily(daily.daily_renewed_one_time)
-daily_total_one_time = _daily(daily.daily_total_one_time)
-daily_recurring_churn = _daily(daily.daily_recurring_churn)
+daily_new_recurring = _standard(daily.daily_new_recurring)
+daily_recurring_collected = _standard(daily.daily_recurring_collected)
+daily_active_subscribers = _standard(daily.daily_active_subscribers)
+daily_new_one_time = _standard(daily.daily_new_one_time)
+daily_renewed_one_time = _standard(daily.daily_renewed_one_time)
+daily_total_one_time = _standard(daily.daily_total_one_time)
+daily_recurring_churn = _standard(daily.daily_recurring_churn)
 
 
 def daily_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,9 +88,9 @@ def daily_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored(report, "daily_breakdown")
 
 
-daily_breakdown_wide = _daily(daily.daily_breakdown_wide)
-monthly_breakdown = _daily(daily.monthly_breakdown)
-same_day_signup_matches = _daily(daily.same_day_signup_matches)
+daily_breakdown_wide = _standard(daily.daily_breakdown_wide)
+monthly_breakdown = _standard(daily.monthly_breakdown)
+same_day_signup_matches = _standard(daily.same_day_signup_matches)
 
 
 def rolling_7day_one_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,8 +147,8 @@ monthly_giving_summary = _tz_job(giving.monthly_giving_summary)
 donor_cohort_retention = _tz_job(giving.donor_cohort_retention)
 gifts_by_hour_of_week = _tz_job(giving.gifts_by_hour_of_week)
 year_end_campaign = _tz_job(giving.year_end_campaign)
-failed_charge_rate_daily = _daily(giving.failed_charge_rate_daily)
-refunds_daily = _daily(giving.refunds_daily)
+failed_charge_rate_daily = _standard(giving.failed_charge_rate_daily)
+refunds_daily = _standard(giving.refunds_daily)
 
 
 def member_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,3 +258,42 @@ def subscription_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recurring_conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.recurring_conversion_propensity(load_tables(spark, tables_dir), STANDARD_RUN.as_of, STANDARD_RUN.tz)
+
+
+# Building blocks of the reports, one small query each over whole tables.
+scan_tables = _standard(blocks.scan_tables)
+project_rename = _standard(blocks.project_rename)
+project_metric_label = _standard(blocks.project_metric_label)
+filter_successful_charges = _standard(blocks.filter_successful_charges)
+filter_valid_email = _standard(blocks.filter_valid_email)
+filter_contribution_type = _standard(blocks.filter_contribution_type)
+filter_description_like = _standard(blocks.filter_description_like)
+filter_report_window = _standard(blocks.filter_report_window)
+case_subscription_type = _standard(blocks.case_subscription_type)
+shared_base_relation = _standard(blocks.shared_base_relation)
+join_star = _standard(blocks.join_star)
+join_same_day = _standard(blocks.join_same_day)
+join_left_enrich = _standard(blocks.join_left_enrich)
+join_semi_existing_donors = _standard(blocks.join_semi_existing_donors)
+join_anti_new_donors = _standard(blocks.join_anti_new_donors)
+distinct_gifts = _standard(blocks.distinct_gifts)
+agg_count = _standard(blocks.agg_count)
+agg_sum = _standard(blocks.agg_sum)
+agg_avg = _standard(blocks.agg_avg)
+agg_first_last = _standard(blocks.agg_first_last)
+agg_count_distinct = _standard(blocks.agg_count_distinct)
+agg_status_list = _standard(blocks.agg_status_list)
+agg_two_level_daily = _standard(blocks.agg_two_level_daily)
+agg_pick_per_group = _standard(blocks.agg_pick_per_group)
+sort_members = _standard(blocks.sort_members)
+union_metrics = _standard(blocks.union_metrics)
+fn_lower_email = _standard(blocks.fn_lower_email)
+fn_trim_email = _standard(blocks.fn_trim_email)
+fn_utc_day = _standard(blocks.fn_utc_day)
+fn_local_time = _standard(blocks.fn_local_time)
+fn_format_day = _standard(blocks.fn_format_day)
+fn_year_start = _standard(blocks.fn_year_start)
+fn_as_of_date = _standard(blocks.fn_as_of_date)
+fn_round_money = _standard(blocks.fn_round_money)
+fn_weighted_amount = _standard(blocks.fn_weighted_amount)
+fn_date_bound = _standard(blocks.fn_date_bound)
