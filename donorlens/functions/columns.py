@@ -4,7 +4,7 @@ and exact money arithmetic.
 All expressions are built-in Spark functions, so they compile into whole-stage
 code and need no Python at run time. Timestamps are TIMESTAMP_NTZ holding UTC;
 local times are derived with an explicit zone and never depend on the session
-time zone.
+time zone (a UTC session only selects a cheaper exact form).
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import datetime as dt
 from dataclasses import dataclass
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.sources.tables import MONEY
@@ -69,8 +69,28 @@ def ntz_literal(value: dt.date | dt.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+# Session time zones under which a TIMESTAMP_NTZ holding UTC and a TIMESTAMP
+# share the same microseconds, so casting between them is exact.
+UTC_SESSION_ZONES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "Etc/Universal", "Universal", "Zulu"}
+
+
+def _session_is_utc() -> bool:
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in UTC_SESSION_ZONES
+
+
 def local_time(ts: Column | str, tz: str) -> Column:
-    """UTC wall time converted to wall time in `tz`, following daylight saving."""
+    """UTC wall time converted to wall time in `tz`, following daylight saving.
+
+    Under a UTC session zone the value is cast to an instant, shifted with
+    from_utc_timestamp and cast back; all three steps are exact there and
+    several times cheaper per row than convert_timezone, the general form used
+    under any other session zone. The choice is made when the expression is
+    built, so the session zone should not change between building a report and
+    running it.
+    """
+    if _session_is_utc():
+        return F.from_utc_timestamp(_col(ts).cast("timestamp"), tz).cast("timestamp_ntz")
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), _col(ts))
 
 
@@ -102,7 +122,10 @@ def in_window(ts: Column | str, window: ReportWindow) -> Column:
 
     The exact test is on local time. It is paired with the same bounds converted to
     UTC and widened by a day, which are constants on the stored column, so the
-    Parquet reader skips row groups outside the window for any zone.
+    Parquet reader skips row groups outside the window for any zone. A row more
+    than a day inside a bound passes that bound on the UTC constant alone (no
+    zone shifts local time by a day), and the OR stops before converting it, so
+    only rows near a bound pay for the time-zone conversion.
     """
     ts = _col(ts)
     local = local_time(ts, window.tz)
@@ -110,10 +133,10 @@ def in_window(ts: Column | str, window: ReportWindow) -> Column:
     slack = dt.timedelta(days=1)
     if window.start is not None:
         conds.append(ts >= utc_of_local(window.start - slack, window.tz))
-        conds.append(local >= ntz_literal(window.start))
+        conds.append((ts >= utc_of_local(window.start + slack, window.tz)) | (local >= ntz_literal(window.start)))
     if window.as_of is not None:
         conds.append(ts < utc_of_local(window.as_of + slack, window.tz))
-        conds.append(local < ntz_literal(window.as_of))
+        conds.append((ts < utc_of_local(window.as_of - slack, window.tz)) | (local < ntz_literal(window.as_of)))
     if not conds:
         return F.lit(True)
     out = conds[0]

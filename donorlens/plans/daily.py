@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from donorlens.functions import columns as C
 from donorlens.operators import relations as R
+from donorlens.sources import store
 from donorlens.sources.tables import Tables
 
 # Metric labels of the daily report, exactly as published, accents included.
@@ -56,15 +57,23 @@ def _labelled(df: DataFrame, label: str, quantite: Column, dollars: Column) -> D
     )
 
 
-def daily_new_recurring(t: Tables, w: C.ReportWindow) -> DataFrame:
+def succeeded_charges(t: Tables, w: C.ReportWindow) -> DataFrame:
+    """Succeeded in-window charges joined to their detail: the input shared by five metrics."""
+    return R.charges_with_detail(t, succeeded=True, window=w).select(
+        "id_charge", "id_customer", "creation_date", "amount", "description"
+    )
+
+
+def daily_new_recurring(t: Tables, w: C.ReportWindow, charges: DataFrame | None = None) -> DataFrame:
     """Charges on the UTC day their customer created a subscription, valued at its amount.
 
     Succeeded in-window charges of known customers (any description, refunds
     included) are matched to the customer's subscriptions created the same UTC
     date. Pairs collapse to distinct (customer, charge instant, subscription
     amount); the join key (customer, day) spreads even the busiest customer.
+    `charges` is `succeeded_charges(t, w)` when already computed.
     """
-    charges = R.charges_with_detail(t, succeeded=True, window=w).select(
+    charges = (succeeded_charges(t, w) if charges is None else charges).select(
         "id_customer", "creation_date", C.utc_day("creation_date").alias("_day")
     )
     subs = R.subscriptions(t).select(
@@ -83,14 +92,14 @@ def daily_new_recurring(t: Tables, w: C.ReportWindow) -> DataFrame:
     return _labelled(per_day, LABEL_NEW_RECURRING, F.col("n"), F.col("usd"))
 
 
-def daily_recurring_collected(t: Tables, w: C.ReportWindow) -> DataFrame:
+def daily_recurring_collected(t: Tables, w: C.ReportWindow, charges: DataFrame | None = None) -> DataFrame:
     """Dollars of succeeded in-window charges whose description does not mention 'unique'.
 
     No customer join, so charges without a customer count. Re-loaded fact rows
     count once through distinct (id_charge, instant, amount).
     """
     charges = (
-        R.charges_with_detail(t, succeeded=True, window=w)
+        (succeeded_charges(t, w) if charges is None else charges)
         .where(~C.mentions_unique("description"))
         .select("id_charge", "creation_date", "amount")
         .distinct()
@@ -119,14 +128,14 @@ def daily_active_subscribers(t: Tables, w: C.ReportWindow) -> DataFrame:
     return _labelled(per_day, LABEL_ACTIVE_SUBSCRIBERS, F.col("nb_active"), F.lit(0))
 
 
-def one_time_gifts(t: Tables, w: C.ReportWindow) -> DataFrame:
+def one_time_gifts(t: Tables, w: C.ReportWindow, charges: DataFrame | None = None) -> DataFrame:
     """Distinct (lowercased email, provider id, instant, amount) of in-window one-time gifts.
 
     Succeeded charges of known customers described as a one-time contribution;
     refunds and blank emails stay.
     """
     charges = (
-        R.charges_with_detail(t, succeeded=True, window=w)
+        (succeeded_charges(t, w) if charges is None else charges)
         .where(C.is_one_time("description"))
         .select("id_customer", "creation_date", "amount")
         .distinct()
@@ -168,21 +177,21 @@ def _per_instant_and_amount(gifts: DataFrame, tz: str) -> DataFrame:
     )
 
 
-def daily_total_one_time(t: Tables, w: C.ReportWindow) -> DataFrame:
+def daily_total_one_time(t: Tables, w: C.ReportWindow, charges: DataFrame | None = None) -> DataFrame:
     """All in-window one-time gifts, counted by distinct provider id per instant and amount."""
-    per_day = _per_instant_and_amount(one_time_gifts(t, w), w.tz)
+    per_day = _per_instant_and_amount(one_time_gifts(t, w, charges), w.tz)
     return _labelled(per_day, LABEL_TOTAL_ONE_TIME, F.col("n"), F.col("usd"))
 
 
-def daily_renewed_one_time(t: Tables, w: C.ReportWindow) -> DataFrame:
+def daily_renewed_one_time(t: Tables, w: C.ReportWindow, charges: DataFrame | None = None) -> DataFrame:
     """One-time gifts from emails that had a customer record by 1 January of the run year."""
     cohort = existing_donor_emails(t, w).where(F.col("email").isNotNull()).distinct()
-    gifts = one_time_gifts(t, w).join(cohort, "email", "left_semi")
+    gifts = one_time_gifts(t, w, charges).join(cohort, "email", "left_semi")
     per_day = _per_instant_and_amount(gifts, w.tz)
     return _labelled(per_day, LABEL_RENEWED_ONE_TIME, F.col("n"), F.col("usd"))
 
 
-def daily_new_one_time(t: Tables, w: C.ReportWindow) -> DataFrame:
+def daily_new_one_time(t: Tables, w: C.ReportWindow, charges: DataFrame | None = None) -> DataFrame:
     """One-time gifts from emails NOT IN the existing cohort, under SQL null rules.
 
     A left anti join removes cohort emails. Null-aware NOT IN also needs two
@@ -195,7 +204,7 @@ def daily_new_one_time(t: Tables, w: C.ReportWindow) -> DataFrame:
     cohort_rows = cohort_all.select(F.count(F.lit(1))).scalar()
     cohort_emails = cohort_all.select(F.count("email")).scalar()
     cohort = cohort_all.where(F.col("email").isNotNull()).distinct()
-    gifts = one_time_gifts(t, w).join(cohort, "email", "left_anti")
+    gifts = one_time_gifts(t, w, charges).join(cohort, "email", "left_anti")
     gifts = gifts.where((cohort_rows == 0) | ((cohort_rows == cohort_emails) & F.col("email").isNotNull()))
     per_key = gifts.groupBy("email", "creation_date").agg(
         F.countDistinct("id_customer_stripe").alias("n"), F.min("amount").alias("amount")
@@ -230,9 +239,27 @@ PARTS = [
 ]
 
 
-def daily_breakdown(t: Tables, w: C.ReportWindow) -> DataFrame:
-    """The seven daily metrics stacked into one long table, one row per day and label."""
-    return reduce(DataFrame.unionByName, [part(t, w) for part in PARTS])
+# Metrics computed from the succeeded in-window charges.
+CHARGE_PARTS = {daily_new_recurring, daily_recurring_collected, daily_new_one_time,
+                daily_renewed_one_time, daily_total_one_time}
+
+
+def daily_breakdown(t: Tables, w: C.ReportWindow, stage: bool = True) -> DataFrame:
+    """The seven daily metrics stacked into one long table, one row per day and label.
+
+    Five metrics start from the same succeeded in-window charges. With `stage`,
+    that join of the charge fact to its detail runs once and is checkpointed to
+    the shared folder (spark.checkpoint.dir), so the largest tables are scanned
+    and shuffled once instead of five times, and a lost executor recovers from
+    the checkpoint. Without it, each metric plans its own join.
+    """
+    charges = None
+    if stage:
+        store.ensure_checkpoint_dir(t.fact_charge.sparkSession)
+        charges = succeeded_charges(t, w).checkpoint(eager=True)
+    return reduce(DataFrame.unionByName, [
+        part(t, w, charges) if part in CHARGE_PARTS else part(t, w) for part in PARTS
+    ])
 
 
 def daily_breakdown_wide(t: Tables, w: C.ReportWindow) -> DataFrame:

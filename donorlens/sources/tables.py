@@ -8,6 +8,7 @@ DECIMAL(18,2) dollars.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,13 +150,12 @@ def load_tables(spark: SparkSession, location: str, names: tuple[str, ...] | Non
     Loading is lazy: only tables a report touches are scanned, and only the
     columns it uses. With `names`, the other tables are left as empty frames.
     """
-    wanted = set(names or TABLE_NAMES)
-    frames = {}
-    for name in TABLE_NAMES:
-        if name in wanted:
-            frames[name] = read_table(spark, location, name)
-        else:
-            frames[name] = spark.createDataFrame([], SCHEMAS[name])
+    wanted = [name for name in TABLE_NAMES if name in set(names or TABLE_NAMES)]
+    # Listing files and reading footers is driver-side metadata work; the tables
+    # are independent, so their schemas are resolved concurrently.
+    with ThreadPoolExecutor(max_workers=max(len(wanted), 1)) as pool:
+        read = dict(zip(wanted, pool.map(lambda name: read_table(spark, location, name), wanted)))
+    frames = {name: read[name] if name in read else spark.createDataFrame([], SCHEMAS[name]) for name in TABLE_NAMES}
     return Tables(**frames)
 
 
