@@ -196,16 +196,19 @@ def daily_new_one_time(t: Tables, w: C.ReportWindow, charges: DataFrame | None =
 
     A left anti join removes cohort emails. Null-aware NOT IN also needs two
     facts about the whole cohort: a null email in it rejects every gift, and a
-    null-email gift survives only when the cohort is empty. Both come from
-    scalar subqueries over the cohort (one aggregate row each), so the cohort
-    itself is shuffled, never broadcast, however large it grows.
+    null-email gift survives only when the cohort is empty. Both come from one
+    aggregate over the cohort, fetched first as a single row of two counts, so
+    they enter the plan as constants: the optimizer folds the test, and when
+    the cohort holds a null email the whole plan reduces to an empty relation
+    without scanning the charges. The cohort itself is shuffled, never
+    broadcast, however large it grows.
     """
     cohort_all = existing_donor_emails(t, w)
-    cohort_rows = cohort_all.select(F.count(F.lit(1))).scalar()
-    cohort_emails = cohort_all.select(F.count("email")).scalar()
+    facts = cohort_all.agg(F.count(F.lit(1)).alias("rows"), F.count("email").alias("emails")).first()
+    cohort_rows, cohort_emails = facts["rows"], facts["emails"]
     cohort = cohort_all.where(F.col("email").isNotNull()).distinct()
     gifts = one_time_gifts(t, w, charges).join(cohort, "email", "left_anti")
-    gifts = gifts.where((cohort_rows == 0) | ((cohort_rows == cohort_emails) & F.col("email").isNotNull()))
+    gifts = gifts.where(F.lit(cohort_rows == 0) | (F.lit(cohort_rows == cohort_emails) & F.col("email").isNotNull()))
     per_key = gifts.groupBy("email", "creation_date").agg(
         F.countDistinct("id_customer_stripe").alias("n"), F.min("amount").alias("amount")
     )
