@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import uuid
 
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from donorlens.sources import store
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +18,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def parallelism(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, which users size to their data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A to Z only; other letters stay."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """`df` written once to the shared folder and read back, so that later steps and retries reuse it."""
+    path = f"{store.shared_root(df.sparkSession)}/corpus/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added while a column of `df` has it in any letter case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

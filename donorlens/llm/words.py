@@ -74,6 +74,17 @@ class Words:
         return at, mix(total[at])
 
 
+def slices(texts: pa.Array, size: int = 16_000_000) -> Iterator[tuple[int, pa.Array]]:
+    """Cut a string column into slices of about `size` bytes, each with its first row; no text is cut."""
+    texts = texts.cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    row = 0
+    while row < len(texts):
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1)
+        yield row, texts[row:stop]
+        row = stop
+
+
 def hashed_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
     """Hash the words of a string column; null texts have no words."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
