@@ -33,6 +33,8 @@ from donorlens.sources import store
 BEGIN, END = np.uint64(0x5BD1E995A7C3F10D), np.uint64(0xC2B2AE3D27D4EB4F)
 RANGES_PER_PARTITION = 2
 FLUSH = 4_000_000
+WORDS_FLUSH = 1_500_000
+LOT_BYTES = 8_000_000
 PAIR = np.dtype([("hash", "<u8"), ("count", "<u4")])
 # Per word: occurrences as a token and as a context, different words before it, and discounts of pairs it begins.
 WORD = np.dtype([("hash", "<u8"), ("tokens", "<f8"), ("begins", "<f8"), ("follows", "<f8"), ("discounts", "<f8")])
@@ -56,7 +58,7 @@ class Lot:
 
 
 def _lots(texts: pa.Array) -> Iterator[Lot]:
-    for row, part in slices(texts):
+    for row, part in slices(texts, LOT_BYTES):
         hashes, counts = [np.empty(0, np.uint64)], []
         for words in hashed_words(part, lower=True):
             hashes.append(words.hashes)
@@ -204,15 +206,18 @@ def _count_words(pairs: Table, discounts: np.ndarray, ranges: int):
         held: list[np.ndarray] = []
         for batch in batches:
             for lot in _lots(batch.column("text")):
-                count = pairs.find(lot.pairs())["count"].astype(float)
-                as_token, as_context = np.zeros(len(count), WORD), np.zeros(len(count), WORD)
-                as_token["hash"], as_token["tokens"], as_token["follows"] = lot.tokens, 1, 1 / count
-                as_context["hash"], as_context["begins"] = lot.before(), 1
-                as_context["discounts"] = discounts[np.minimum(count, 3).astype(int)] / count
-                held.append(_summed([as_token, as_context]))
-                if sum(map(len, held)) > FLUSH:
+                count, n = pairs.find(lot.pairs())["count"].astype(float), len(lot.tokens)
+                hashes, at = np.unique(np.concatenate([lot.tokens, lot.before()]), return_inverse=True)
+                found = np.zeros(len(hashes), WORD)
+                found["hash"] = hashes
+                found["tokens"] = np.bincount(at[:n], minlength=len(hashes))
+                found["follows"] = np.bincount(at[:n], 1 / count, len(hashes))
+                found["begins"] = np.bincount(at[n:], minlength=len(hashes))
+                found["discounts"] = np.bincount(at[n:], discounts[np.minimum(count, 3).astype(int)] / count, len(hashes))
+                held.append(found)
+                if sum(map(len, held)) > WORDS_FLUSH:
                     held = [_summed(held)]
-                    if len(held[0]) > FLUSH // 2:
+                    if len(held[0]) > WORDS_FLUSH // 2:
                         yield _sent(held[0], ranges)
                         held = []
         if held:

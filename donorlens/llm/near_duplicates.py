@@ -13,8 +13,9 @@ larger ones, is 0.8 or more.
 2. Every text is compared with the smallest one of each of its bands. This takes as many
    comparisons as there are texts, also where thousands of copies share a band.
 3. Where some text is not like the smallest one of its band, it could still be like
-   others there. The samples of all texts in that band are compared with its, in blocks,
-   and pairs that agree enough are compared in full.
+   others there. Its samples are compared with those of all texts in the band, in blocks,
+   and pairs that agree enough are compared in full: the best few first, as one link
+   is enough to join two classes, and the others only if these fail.
 
 Links join texts to classes. Exact copies are collapsed before, so that a group of any
 size costs one text.
@@ -43,6 +44,8 @@ RARITY = 0.2
 BANDS, ROWS = 12, 3
 BLOCK = 2000
 PART = 1000
+TRIES = 4
+BROADCAST_IDS = 2_000_000
 FLUSH = 4_000_000
 _rng = np.random.default_rng(7)
 _POOL = 1 << 16
@@ -219,44 +222,76 @@ def _similar(pairs: DataFrame, texts: DataFrame, weights: Weights, similarity: f
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
     members = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"))
     leaders = parts.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    rows = members.unionAll(leaders).join(texts.withColumnsRenamed({"doc_id": "b"}), "b")
+    members = corpus.stored(members.unionAll(leaders))
+    # Only texts that take part are shuffled. Their ids are broadcast while they are few.
+    wanted = members.select("b").distinct()
+    wanted = F.broadcast(wanted) if members.count() <= BROADCAST_IDS else wanted
+    rows = members.join(texts.withColumnsRenamed({"doc_id": "b"}).join(wanted, "b", "left_semi"), "b")
     rows = rows.repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("b"))
     return corpus.stored(rows.select("a", "part", "b", "text").mapInArrow(_compare(weights, similarity), "a long, b long"))
 
 
-def _agreeing(enough: int):
-    """Pairs of a block with at least `enough` samples in common, of which one is not like the band's leader."""
+def _agreeing(enough: int, tries: int):
+    """For each text apart from its band's leader, the partners in other classes that share most samples with it.
+
+    At least `enough` must agree. Of a class, `tries` partners are taken; `more` tells if it has others.
+    """
     def run(table: pa.Table) -> pa.Table:
-        ids, side = table.column("doc_id").to_numpy(), table.column("side").to_numpy()
-        apart = table.column("apart").to_numpy(zero_copy_only=False).astype(bool)
+        ids, classes, side = (table.column(c).to_numpy() for c in ("doc_id", "class_id", "side"))
         samples = np.array([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("samples")])
-        left, right, pairs = np.flatnonzero((side == 0) & apart), np.flatnonzero(side == 1), []
-        for i in left:
-            same = right[(samples[right] == samples[i]).sum(1) >= enough]
-            pairs += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in same if ids[i] != ids[j]]
-        pairs = sorted(set(pairs))
-        return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()), "b": pa.array([p[1] for p in pairs], pa.int64())})
+        right, pairs = np.flatnonzero(side == 1), {}
+        for i in np.flatnonzero(side == 0):
+            shared = (samples[right] == samples[i]).sum(1)
+            same = np.flatnonzero((shared >= enough) & (classes[right] != classes[i]))
+            tried: dict[int, int] = {}
+            for j in right[same[np.lexsort((ids[right[same]], -shared[same]))]]:
+                tried[classes[j]] = tried.get(classes[j], 0) + 1
+                if tried[classes[j]] <= tries:
+                    pairs[min(ids[i], ids[j]), max(ids[i], ids[j])] = False
+                elif tried[classes[j]] == tries + 1:
+                    pairs.setdefault((min(ids[i], ids[j]), max(ids[i], ids[j])), True)
+        return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64()),
+                         "more": pa.array(pairs.values(), pa.bool_())})
 
     return run
 
 
-def _other_pairs(members: DataFrame, linked: DataFrame, samples: DataFrame, similarity: float) -> DataFrame:
-    """Candidates besides each band's leader, for texts that are not like it."""
-    links = linked.select(F.col("a").alias("leader"), F.col("b").alias("doc_id"), F.lit(True).alias("is_linked"))
-    members = members.join(links, ["leader", "doc_id"], "left").withColumn(
-        "apart", F.col("is_linked").isNull() & (F.col("doc_id") != F.col("leader")))
+def _other_pairs(members: DataFrame, classes: DataFrame, similarity: float, tries: int) -> DataFrame:
+    """Candidates besides each band's leader, for texts that are not in its class."""
+    members = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("component", "doc_id")).drop("component")
+    first = members.where(F.col("doc_id") == F.col("leader")).select("band", F.col("class_id").alias("leading"))
+    members = members.join(first, "band").withColumn("apart", F.col("class_id") != F.col("leading"))
     bands = members.groupBy("band").agg(F.count("*").alias("n"), F.count_if("apart").alias("n_apart"))
     bands = bands.where((F.col("n_apart") > 0) & (F.col("n") > 2)).select(
         "band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    rows = (members.join(bands, "band").where(F.col("doc_id") != F.col("leader")).join(samples, "doc_id")
+    rows = (members.join(bands, "band").where(F.col("doc_id") != F.col("leader"))
             .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = rows.where("apart").select("band", F.col("own").alias("x"), every.alias("y"), F.lit(0).alias("side"), "apart", "doc_id", "samples")
-    right = rows.select("band", every.alias("x"), F.col("own").alias("y"), F.lit(1).alias("side"), "apart", "doc_id", "samples")
+    every, kept = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), ["doc_id", "class_id", "samples"]
+    left = rows.where("apart").select("band", F.col("own").alias("x"), every.alias("y"), F.lit(0).alias("side"), *kept)
+    right = rows.select("band", every.alias("x"), F.col("own").alias("y"), F.lit(1).alias("side"), *kept)
     # Samples agree with a chance of `similarity`; five standard deviations below that, no similar pair is missed.
     n = BANDS * ROWS
     enough = int(n * similarity - 5 * (n * similarity * (1 - similarity)) ** 0.5)
-    return left.unionAll(right).groupBy("band", "x", "y").applyInArrow(_agreeing(enough), "a long, b long").distinct()
+    found = left.unionAll(right).groupBy("band", "x", "y").applyInArrow(
+        _agreeing(enough, tries), "a long, b long, more boolean")
+    return found.groupBy("a", "b").agg(F.min("more").alias("more"))
+
+
+def _linked(members: DataFrame, texts: DataFrame, weights: Weights, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Links that join every two similar texts of a band, directly or over others, and the classes they make."""
+    pairs = members.where(F.col("doc_id") != F.col("leader")).select(
+        F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
+    links, tries = _similar(pairs, texts, weights, similarity), TRIES
+    while True:
+        classes = connected_components(links).withColumnRenamed("node", "doc_id")
+        others = corpus.stored(_other_pairs(members, classes, similarity, tries))
+        found = _similar(others.where(~F.col("more")).select("a", "b"), texts, weights, similarity)
+        more = not others.where("more").isEmpty()
+        if not found.isEmpty():
+            links = corpus.stored(links.unionAll(found).distinct())
+        elif not more:
+            return links, classes
+        tries *= 8
 
 
 def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: int = SHINGLE) -> DataFrame:
@@ -279,15 +314,10 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingl
     usable = sampled.where(F.col("doc_id").isNotNull() & F.col("text_hash").isNotNull())
     first = corpus.stored(usable.groupBy("text_hash").agg(F.min("doc_id").alias("first_id")))
     chosen = usable.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    banded = chosen.select("doc_id", F.explode("bands").alias("band"))
+    banded = chosen.select("doc_id", "samples", F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = corpus.stored(banded.join(leaders, "band"))
-    pairs = members.where(F.col("doc_id") != F.col("leader")).select(
-        F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    linked = _similar(pairs, texts, weights, similarity)
-    others = corpus.stored(_other_pairs(members, linked, chosen.select("doc_id", "samples"), similarity))
-    links = corpus.stored(linked.unionAll(_similar(others, texts, weights, similarity)).distinct())
-    classes = connected_components(links).select(F.col("node").alias("first_id"), "component")
+    links, classes = _linked(corpus.stored(banded.join(leaders, "band")), texts, weights, similarity)
+    classes = classes.withColumnRenamed("doc_id", "first_id")
     n_links = links.select(F.explode(F.array("a", "b")).alias("linked_id")).groupBy("linked_id").agg(F.count("*").alias("n_links"))
     own = first.join(classes, "first_id", "left").join(n_links, F.col("first_id") == F.col("linked_id"), "left").select(
         "text_hash", F.coalesce("component", "first_id").alias("class_id"), "n_links")
