@@ -10,12 +10,12 @@ larger ones, is 0.8 or more.
 1. Improved consistent weighted sampling draws samples that two texts share with a
    chance equal to their similarity. Samples are banded; texts that share a band are
    candidates.
-2. Every text is compared with the smallest one of each of its bands. This takes as many
-   comparisons as there are texts, also where thousands of copies share a band.
-3. Where some text is not like the smallest one of its band, it could still be like
+2. Every text is compared with one other, the smallest that it shares a band with. This
+   takes no more comparisons than there are texts, also where thousands are near copies.
+3. A text that is then not in the class of its band's smallest text could still be like
    others there. Its samples are compared with those of all texts in the band, in blocks,
-   and pairs that agree enough are compared in full: the best few first, as one link
-   is enough to join two classes, and the others only if these fail.
+   and pairs that agree enough are compared in full: the best one of each class first, as
+   one link is enough to join two classes, and the others only if it fails.
 
 Links join texts to classes. Exact copies are collapsed before, so that a group of any
 size costs one text.
@@ -44,7 +44,7 @@ RARITY = 0.2
 BANDS, ROWS = 12, 3
 BLOCK = 2000
 PART = 1000
-TRIES = 4
+TRIES = 1
 BROADCAST_IDS = 2_000_000
 FLUSH = 4_000_000
 _rng = np.random.default_rng(7)
@@ -257,15 +257,14 @@ def _agreeing(enough: int, tries: int):
 
 
 def _other_pairs(members: DataFrame, classes: DataFrame, similarity: float, tries: int) -> DataFrame:
-    """Candidates besides each band's leader, for texts that are not in its class."""
+    """Candidates for texts that are not in the class of their band's leader."""
     members = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("component", "doc_id")).drop("component")
     first = members.where(F.col("doc_id") == F.col("leader")).select("band", F.col("class_id").alias("leading"))
     members = members.join(first, "band").withColumn("apart", F.col("class_id") != F.col("leading"))
     bands = members.groupBy("band").agg(F.count("*").alias("n"), F.count_if("apart").alias("n_apart"))
-    bands = bands.where((F.col("n_apart") > 0) & (F.col("n") > 2)).select(
+    bands = bands.where("n_apart > 0").select(
         "band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    rows = (members.join(bands, "band").where(F.col("doc_id") != F.col("leader"))
-            .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")))
+    rows = members.join(bands, "band").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     every, kept = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), ["doc_id", "class_id", "samples"]
     left = rows.where("apart").select("band", F.col("own").alias("x"), every.alias("y"), F.lit(0).alias("side"), *kept)
     right = rows.select("band", every.alias("x"), F.col("own").alias("y"), F.lit(1).alias("side"), *kept)
@@ -279,8 +278,7 @@ def _other_pairs(members: DataFrame, classes: DataFrame, similarity: float, trie
 
 def _linked(members: DataFrame, texts: DataFrame, weights: Weights, similarity: float) -> tuple[DataFrame, DataFrame]:
     """Links that join every two similar texts of a band, directly or over others, and the classes they make."""
-    pairs = members.where(F.col("doc_id") != F.col("leader")).select(
-        F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
+    pairs = members.groupBy(F.col("doc_id").alias("b")).agg(F.min("leader").alias("a")).where("a != b").select("a", "b")
     links, tries = _similar(pairs, texts, weights, similarity), TRIES
     while True:
         classes = connected_components(links).withColumnRenamed("node", "doc_id")
