@@ -14,8 +14,8 @@ larger ones, is 0.8 or more.
    takes no more comparisons than there are texts, also where thousands are near copies.
 3. A text that is then not in the class of its band's smallest text could still be like
    others there. Its samples are compared with those of all texts in the band, in blocks,
-   and pairs that agree enough are compared in full: the best one of each class first, as
-   one link is enough to join two classes, and the others only if it fails.
+   and the one of another class that agrees best is compared in full. A text shares
+   several bands with each near copy, so it gets as many chances to be linked.
 
 Links join texts to classes. Exact copies are collapsed before, so that a group of any
 size costs one text.
@@ -44,7 +44,6 @@ RARITY = 0.2
 BANDS, ROWS = 12, 3
 BLOCK = 2000
 PART = 1000
-TRIES = 1
 BROADCAST_IDS = 2_000_000
 FLUSH = 4_000_000
 _rng = np.random.default_rng(7)
@@ -231,32 +230,23 @@ def _similar(pairs: DataFrame, texts: DataFrame, weights: Weights, similarity: f
     return corpus.stored(rows.select("a", "part", "b", "text").mapInArrow(_compare(weights, similarity), "a long, b long"))
 
 
-def _agreeing(enough: int, tries: int):
-    """For each text apart from its band's leader, the partners in other classes that share most samples with it.
-
-    At least `enough` must agree. Of a class, `tries` partners are taken; `more` tells if it has others.
-    """
+def _agreeing(enough: int):
+    """For each text apart from its band's leader, the partner in another class that shares most samples, at least `enough`."""
     def run(table: pa.Table) -> pa.Table:
         ids, classes, side = (table.column(c).to_numpy() for c in ("doc_id", "class_id", "side"))
         samples = np.array([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("samples")])
-        right, pairs = np.flatnonzero(side == 1), {}
+        right, pairs = np.flatnonzero(side == 1), set()
         for i in np.flatnonzero(side == 0):
-            shared = (samples[right] == samples[i]).sum(1)
-            same = np.flatnonzero((shared >= enough) & (classes[right] != classes[i]))
-            tried: dict[int, int] = {}
-            for j in right[same[np.lexsort((ids[right[same]], -shared[same]))]]:
-                tried[classes[j]] = tried.get(classes[j], 0) + 1
-                if tried[classes[j]] <= tries:
-                    pairs[min(ids[i], ids[j]), max(ids[i], ids[j])] = False
-                elif tried[classes[j]] == tries + 1:
-                    pairs.setdefault((min(ids[i], ids[j]), max(ids[i], ids[j])), True)
-        return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64()),
-                         "more": pa.array(pairs.values(), pa.bool_())})
+            shared = np.where(classes[right] != classes[i], (samples[right] == samples[i]).sum(1), 0)
+            if len(right) and shared.max() >= enough:
+                j = right[shared.argmax()]
+                pairs.add((min(ids[i], ids[j]), max(ids[i], ids[j])))
+        return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
 
     return run
 
 
-def _other_pairs(members: DataFrame, classes: DataFrame, similarity: float, tries: int) -> DataFrame:
+def _other_pairs(members: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """Candidates for texts that are not in the class of their band's leader."""
     members = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("component", "doc_id")).drop("component")
     first = members.where(F.col("doc_id") == F.col("leader")).select("band", F.col("class_id").alias("leading"))
@@ -271,25 +261,23 @@ def _other_pairs(members: DataFrame, classes: DataFrame, similarity: float, trie
     # Samples agree with a chance of `similarity`; five standard deviations below that, no similar pair is missed.
     n = BANDS * ROWS
     enough = int(n * similarity - 5 * (n * similarity * (1 - similarity)) ** 0.5)
-    found = left.unionAll(right).groupBy("band", "x", "y").applyInArrow(
-        _agreeing(enough, tries), "a long, b long, more boolean")
-    return found.groupBy("a", "b").agg(F.min("more").alias("more"))
+    return left.unionAll(right).groupBy("band", "x", "y").applyInArrow(_agreeing(enough), "a long, b long").distinct()
+
+
+def _followed(links: DataFrame) -> DataFrame:
+    """doc_id and component: the text that a chain of up to four links to smaller ones leads to."""
+    for _ in range(2):
+        onward = links.select(F.col("b").alias("a"), F.col("a").alias("next"))
+        links = links.join(onward, "a", "left").select(F.coalesce("next", "a").alias("a"), "b")
+    return links.select(F.col("b").alias("doc_id"), F.col("a").alias("component"))
 
 
-def _linked(members: DataFrame, texts: DataFrame, weights: Weights, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Links that join every two similar texts of a band, directly or over others, and the classes they make."""
+def _linked(members: DataFrame, texts: DataFrame, weights: Weights, similarity: float) -> DataFrame:
+    """Links between similar texts that share a band."""
     pairs = members.groupBy(F.col("doc_id").alias("b")).agg(F.min("leader").alias("a")).where("a != b").select("a", "b")
-    links, tries = _similar(pairs, texts, weights, similarity), TRIES
-    while True:
-        classes = connected_components(links).withColumnRenamed("node", "doc_id")
-        others = corpus.stored(_other_pairs(members, classes, similarity, tries))
-        found = _similar(others.where(~F.col("more")).select("a", "b"), texts, weights, similarity)
-        more = not others.where("more").isEmpty()
-        if not found.isEmpty():
-            links = corpus.stored(links.unionAll(found).distinct())
-        elif not more:
-            return links, classes
-        tries *= 8
+    links = _similar(pairs, texts, weights, similarity)
+    others = corpus.stored(_other_pairs(members, _followed(links), similarity))
+    return corpus.stored(links.unionAll(_similar(others, texts, weights, similarity)).distinct())
 
 
 def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: int = SHINGLE) -> DataFrame:
@@ -314,8 +302,8 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingl
     chosen = usable.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     banded = chosen.select("doc_id", "samples", F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    links, classes = _linked(corpus.stored(banded.join(leaders, "band")), texts, weights, similarity)
-    classes = classes.withColumnRenamed("doc_id", "first_id")
+    links = _linked(corpus.stored(banded.join(leaders, "band")), texts, weights, similarity)
+    classes = connected_components(links).withColumnRenamed("node", "first_id")
     n_links = links.select(F.explode(F.array("a", "b")).alias("linked_id")).groupBy("linked_id").agg(F.count("*").alias("n_links"))
     own = first.join(classes, "first_id", "left").join(n_links, F.col("first_id") == F.col("linked_id"), "left").select(
         "text_hash", F.coalesce("component", "first_id").alias("class_id"), "n_links")
