@@ -45,9 +45,7 @@ def member_subscription_stats(spark: SparkSession, tables_dir: str) -> DataFrame
 def _stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Publish `df` as the new version of stored table `name` and read it back."""
     spark = df.sparkSession
-    root = store.shared_root(spark)
-    store.publish(df, root, name, partition_by=partition_by)
-    return store.read_current(spark, root, name)
+    return spark.read.schema(df.schema).parquet(store.publish(df, store.shared_root(spark), name, partition_by=partition_by))
 
 
 def member_overview(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,14 +4,9 @@ Two records are linked when their emails match after trimming white space and
 lowercasing, or when they carry the same payment-provider id. Persons are the
 connected components of these links, however many hops they take.
 
-The links are never materialised as pairs: a placeholder address shared by a
-large share of all records would produce a quadratic number of them. Instead
-every record joins two groups (its email and its provider id), and a min-label
-propagation runs on this record-to-group graph: each group takes the least
-label of its members, each record the least label of its groups, until nothing
-changes. Each round is two grouped aggregations and two equi-joins, and its
-result is checkpointed to the shared folder so lineage stays short and a lost
-executor only repeats the current round.
+Pairs of records are never listed: a placeholder address shared by a large share of all
+records would give a quadratic number of them. Each record is linked to the smallest one
+with its email and to the smallest one with its provider id, which joins the same persons.
 """
 
 from __future__ import annotations
@@ -21,7 +16,7 @@ from pyspark.sql import functions as F
 
 from donorlens.functions import columns as C
 from donorlens.operators import relations as R
-from donorlens.sources import store
+from donorlens.operators.components import connected_components
 from donorlens.sources.tables import Tables
 
 _EDGE_WS = "^" + C.WHITESPACE + "+|" + C.WHITESPACE + "+$"
@@ -33,34 +28,19 @@ def link_email(email: str = "email"):
     return F.when(norm != F.lit(""), norm)
 
 
-def member_identity_resolution(t: Tables, max_rounds: int = 100) -> DataFrame:
+def member_identity_resolution(t: Tables) -> DataFrame:
     """One row per customer record: its person (least id_customer of the component) and the component size."""
-    spark = t.dim_customer.sparkSession
-    store.ensure_checkpoint_dir(spark)
-    state = t.dim_customer.select(
-        "id_customer",
-        link_email().alias("_email"),
-        F.col("id_customer_stripe").alias("_stripe"),
-        F.col("id_customer").alias("label"),
-    )
-    state = state.checkpoint()
-    for _ in range(max_rounds):
-        by_email = state.where(F.col("_email").isNotNull()).groupBy("_email").agg(F.min("label").alias("_em"))
-        by_stripe = state.where(F.col("_stripe").isNotNull()).groupBy("_stripe").agg(F.min("label").alias("_sm"))
-        joined = state.join(by_email, "_email", "left").join(by_stripe, "_stripe", "left")
-        least = F.least(F.col("label"), F.coalesce(F.col("_em"), F.col("label")), F.coalesce(F.col("_sm"), F.col("label")))
-        nxt = joined.select("id_customer", "_email", "_stripe", least.alias("label"),
-                            (least < F.col("label")).alias("_moved")).checkpoint()
-        moved = nxt.where(F.col("_moved")).limit(1).count()
-        state = nxt.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"identity resolution did not converge in {max_rounds} rounds")
-    sizes = state.groupBy("label").agg(F.count(F.lit(1)).alias("person_rows"))
-    return state.join(sizes, "label", "inner").select(
-        "id_customer", F.col("label").alias("person_id"), F.col("person_rows").cast("bigint")
-    )
+    records = t.dim_customer.select("id_customer", link_email().alias("email"), F.col("id_customer_stripe").alias("stripe"))
+    links = []
+    for shared in ("email", "stripe"):
+        group = records.where(F.col(shared).isNotNull()).select("id_customer", shared)
+        first = group.groupBy(shared).agg(F.min("id_customer").alias("first"))
+        links.append(group.join(first, shared).select(F.col("id_customer").alias("a"), F.col("first").alias("b")))
+    persons = connected_components(links[0].unionAll(links[1])).withColumnRenamed("node", "id_customer")
+    state = records.select("id_customer").join(persons, "id_customer", "left").select(
+        "id_customer", F.coalesce("component", "id_customer").alias("person_id"))
+    sizes = state.groupBy("person_id").agg(F.count(F.lit(1)).alias("person_rows"))
+    return state.join(sizes, "person_id").select("id_customer", "person_id", F.col("person_rows").cast("bigint"))
 
 
 def person_giving_summary(t: Tables, tz: str = C.DEFAULT_TZ) -> DataFrame:

@@ -31,9 +31,8 @@ from donorlens.sources.tables import SCHEMAS, Tables
 class StreamSource:
     """Files of one table arriving in a folder.
 
-    `folder` holds the files; `pattern` selects this table's files in it (for a
-    folder holding every table as `<name>.parquet`, the pattern is that file
-    name). `files_per_batch` caps the files read per micro-batch.
+    `folder` holds the files, or is a path pattern for them; `pattern` selects this
+    table's files in it. `files_per_batch` caps the files read per micro-batch.
     """
 
     table: str
@@ -43,9 +42,11 @@ class StreamSource:
 
     @staticmethod
     def table_file(location: str, table: str) -> "StreamSource":
-        return StreamSource(table, location.rstrip("/"), f"{table}.parquet")
+        """A table stored as one file or as a folder of part files. As a pattern, its path may be either."""
+        return StreamSource(table, f"{location.rstrip('/')}/{table}.parque[t]")
 
     def read(self, spark: SparkSession) -> DataFrame:
+        spark.read.schema(SCHEMAS[self.table]).parquet(self.folder)  # fails if there is nothing at the path
         reader = spark.readStream.schema(SCHEMAS[self.table]).option("pathGlobFilter", self.pattern)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -55,8 +56,10 @@ class StreamSource:
         return hashlib.sha1(f"{self.folder}|{self.pattern}".encode()).hexdigest()[:12]
 
 
-def _home(spark: SparkSession, name: str, source: StreamSource, root: str | None) -> str:
-    return f"{root or store.shared_root(spark)}/streams/{name}-{source.key()}"
+def _home(spark: SparkSession, name: str, source: StreamSource, root: str | None, *parameters: object) -> str:
+    """The folder of a stream's state; another source, window or zone has another one."""
+    own = hashlib.sha1(repr(parameters).encode()).hexdigest()[:8]
+    return f"{root or store.shared_root(spark)}/streams/{name}-{source.key()}-{own}"
 
 
 def _run(query_writer, checkpoint: str, once: bool = True):
@@ -115,7 +118,7 @@ def stream_recurring_collected(spark: SparkSession, source: StreamSource, t: Tab
     dropped by id (copies are identical, so this equals the distinct
     (id_charge, instant, amount) rule), then dollars are summed per local day.
     """
-    home = _home(spark, "recurring_collected", source, root)
+    home = _home(spark, "recurring_collected", source, root, w)
     details = R.charge_details(t, succeeded=True).where(
         ~C.mentions_unique("description") & C.in_window("creation_date", w)
     ).select("id_charge_detail", "creation_date")
@@ -146,7 +149,7 @@ def stream_total_one_time(spark: SparkSession, source: StreamSource, t: Tables,
     deduplication state; a late gift at an instant already seen then updates the
     earlier day instead of adding a row.
     """
-    home = _home(spark, "total_one_time", source, root)
+    home = _home(spark, "total_one_time", source, root, w)
     details = R.charge_details(t, succeeded=True).where(
         C.is_one_time("description") & C.in_window("creation_date", w)
     ).select("id_charge_detail", "creation_date")
@@ -182,7 +185,7 @@ def stream_recurring_churn(spark: SparkSession, source: StreamSource, w: C.Repor
     deduplicating (day, id)) and dollars over every delivered row. Each keeps one
     row per day as output and both are joined on the day when read.
     """
-    home = _home(spark, "recurring_churn", source, root)
+    home = _home(spark, "recurring_churn", source, root, w)
     events = source.read(spark).where(C.in_window("canceled_at", w)).withColumn(
         "journee", C.day_string(C.utc_day("canceled_at"))
     )
@@ -209,7 +212,7 @@ def stream_active_subscribers(spark: SparkSession, source: StreamSource, w: C.Re
     The latest-stamped snapshot of each local day wins whatever the arrival
     order, because the day's value is a max over (instant, value).
     """
-    home = _home(spark, "active_subscribers", source, root)
+    home = _home(spark, "active_subscribers", source, root, w)
     snaps = source.read(spark).where(C.in_window("date", w))
     per_day = daily.latest_snapshot_per_day(snaps, w.tz)
 
@@ -238,7 +241,7 @@ def stream_member_global_stats(spark: SparkSession, source: StreamSource, t: Tab
     so means are recomputed from totals, never averaged across batches. Each
     batch's updated identities replace their stored rows (upsert by identity).
     """
-    home = _home(spark, "member_global_stats", source, root)
+    home = _home(spark, "member_global_stats", source, root, tz)
     details = R.charge_details(t, succeeded=True, unrefunded=True).select("id_charge_detail", "creation_date")
     cust = R.customers(t).select(
         "id_customer", C.lower_email("email").alias("email"),
