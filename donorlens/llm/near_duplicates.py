@@ -12,10 +12,11 @@ larger ones, is 0.8 or more.
    candidates.
 2. Every text is compared with one other, the smallest that it shares a band with. This
    takes no more comparisons than there are texts, also where thousands are near copies.
-3. A text that is then not in the class of its band's smallest text could still be like
-   others there. Its samples are compared with those of all texts in the band, in blocks,
-   and the one of another class that agrees best is compared in full. A text shares
-   several bands with each near copy, so it gets as many chances to be linked.
+3. Texts that share a band but are not yet in one class are all compared, in blocks that
+   hold the weighted shingles of some thousand texts. A pair is compared in the first band
+   it shares, unless its samples agree far too rarely for similar texts. Once a link joins
+   two classes, the block compares no more of their texts, so a group of copies needs few
+   comparisons; only texts that stay apart are compared with everything in their bands.
 
 Links join texts to classes. Exact copies are collapsed before, so that a group of any
 size costs one text.
@@ -42,7 +43,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 RARITY = 0.2
 BANDS, ROWS = 12, 3
-BLOCK = 2000
+# A block holds texts of about this many words; samples take as much memory as some words.
+BLOCK_WORDS, SAMPLE_WORDS = 2_000_000, 20
 PART = 1000
 BROADCAST_IDS = 2_000_000
 FLUSH = 4_000_000
@@ -183,8 +185,8 @@ def _sample_texts(weights: Weights):
                 lists = pa.FixedSizeListArray.from_arrays(bands.astype(np.int64).ravel(), BANDS).cast(pa.list_(pa.int64()))
                 yield pa.record_batch(
                     [batch.column("doc_id")[words.row:words.row + n], pa.array(text, mask=~known), lists,
-                     pa.array([row.astype(np.uint32).tobytes() for row in samples], pa.binary())],
-                    names=["doc_id", "text_hash", "bands", "samples"])
+                     pa.array([row.astype(np.uint32).tobytes() for row in samples], pa.binary()), pa.array(np.diff(words.first))],
+                    names=["doc_id", "text_hash", "bands", "samples", "words"])
 
     return run
 
@@ -216,52 +218,148 @@ def _compare(weights: Weights, similarity: float):
     return run
 
 
+def _taking_part(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The texts whose doc_id is in `rows`, so that no others are shuffled. The ids are broadcast while they are few."""
+    wanted = rows.select("doc_id").distinct()
+    return texts.join(F.broadcast(wanted) if rows.count() <= BROADCAST_IDS else wanted, "doc_id", "left_semi")
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, weights: Weights, similarity: float) -> DataFrame:
     """The pairs (a, b) whose texts are similar. A text with many partners is compared in several parts."""
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
     members = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"))
     leaders = parts.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     members = corpus.stored(members.unionAll(leaders))
-    # Only texts that take part are shuffled. Their ids are broadcast while they are few.
-    wanted = members.select("b").distinct()
-    wanted = F.broadcast(wanted) if members.count() <= BROADCAST_IDS else wanted
-    rows = members.join(texts.withColumnsRenamed({"doc_id": "b"}).join(wanted, "b", "left_semi"), "b")
+    rows = members.join(_taking_part(texts, members.select(F.col("b").alias("doc_id"))).withColumnRenamed("doc_id", "b"), "b")
     rows = rows.repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("b"))
     return corpus.stored(rows.select("a", "part", "b", "text").mapInArrow(_compare(weights, similarity), "a long, b long"))
 
 
-def _agreeing(enough: int):
-    """For each text apart from its band's leader, the partner in another class that shares most samples, at least `enough`."""
+class Block:
+    """Texts of one band, to be compared on the left with those on the right.
+
+    Left rows come first. A block with one side compares each left row with all rows after it.
+    """
+
+    def __init__(self, table: pa.Table, enough: int):
+        x, y, self.band = (table.column(c)[0].as_py() for c in ("x", "y", "number"))
+        own, apart = table.column("own").to_numpy(), table.column("apart").to_numpy()
+        left = apart & (own == x)
+        self.table = table.take(np.argsort(~left, kind="stable"))
+        self.left, self.one_sided, self.enough = int(left.sum()), x == y, enough
+        self.ids, self.classes = (self.table.column(c).to_numpy().copy() for c in ("doc_id", "class_id"))
+        samples = [np.frombuffer(s.as_buffer(), np.uint32) for s in self.table.column("samples")]
+        self.samples = np.ascontiguousarray(np.array(samples).T)
+
+    def partners(self, i: int) -> np.ndarray:
+        """Rows of other classes that agree with row i in enough samples and share no earlier band with it."""
+        start = i + 1 if self.one_sided else self.left
+        same = self.samples[:, start:] == self.samples[:, i, None]
+        agree = same.view(np.uint8).sum(0, dtype=np.uint8)
+        found = np.flatnonzero((agree >= self.enough) & (self.classes[start:] != self.classes[i]))
+        earlier = same[:self.band * ROWS, found].reshape(self.band, ROWS, len(found)).all(1).any(0)
+        return start + found[~earlier]
+
+
+def _with_partners(enough: int):
+    """The rows of a block that have a partner to be compared with."""
     def run(table: pa.Table) -> pa.Table:
-        ids, classes, side = (table.column(c).to_numpy() for c in ("doc_id", "class_id", "side"))
-        samples = np.array([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("samples")])
-        right, pairs = np.flatnonzero(side == 1), set()
-        for i in np.flatnonzero(side == 0):
-            shared = np.where(classes[right] != classes[i], (samples[right] == samples[i]).sum(1), 0)
-            if len(right) and shared.max() >= enough:
-                j = right[shared.argmax()]
-                pairs.add((min(ids[i], ids[j]), max(ids[i], ids[j])))
-        return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
+        block = Block(table, enough)
+        wanted = np.zeros(len(block.ids), bool)
+        for i in range(block.left):
+            partners = block.partners(i)
+            wanted[partners] = True
+            wanted[i] |= len(partners) > 0
+        return block.table.filter(pa.array(wanted))
 
     return run
 
 
-def _other_pairs(members: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """Candidates for texts that are not in the class of their band's leader."""
+def _link_block(enough: int, similarity: float):
+    """Compare all partners of a block whose classes differ; each link found joins two classes."""
+    def run(table: pa.Table) -> pa.Table:
+        block, links = Block(table, enough), []
+        hashes, weights = ([np.frombuffer(v.as_buffer(), kind) for v in block.table.column(c)]
+                           for c, kind in (("hashes", np.uint64), ("weights", np.float32)))
+        lengths = np.array([len(h) for h in hashes])
+        begins = np.r_[0, np.cumsum(lengths)]
+        totals = np.array([w.sum(dtype=np.float64) for w in weights])
+        codes = np.unique(np.concatenate(hashes), return_inverse=True)[1]
+        weights = np.concatenate(weights)
+        own = np.zeros(codes.max() + 1, np.float32)
+        # Weights are single precision; the margin keeps pairs right at the limit.
+        least = similarity - 1e-6
+        for i in range(block.left):
+            partners = block.partners(i)
+            partners = partners[np.minimum(totals[partners], totals[i]) >= least * np.maximum(totals[partners], totals[i])]
+            if not len(partners):
+                continue
+            mine = slice(begins[i], begins[i + 1])
+            own[codes[mine]] = weights[mine]
+            edges = np.cumsum(lengths[partners]) - lengths[partners]
+            at = np.arange(lengths[partners].sum()) + np.repeat(begins[partners] - edges, lengths[partners])
+            common = np.add.reduceat(np.minimum(weights[at], own[codes[at]]), edges, dtype=np.float64)
+            own[codes[mine]] = 0
+            similar = partners[common >= least * (totals[partners] + totals[i] - common)]
+            joined, one_each = np.unique(block.classes[similar], return_index=True)
+            links += [sorted((block.ids[i], block.ids[j])) for j in similar[one_each]]
+            if len(joined):
+                block.classes[np.isin(block.classes, joined)] = block.classes[i]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return run
+
+
+def _blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts of bands that hold several classes, dealt to blocks that bring all texts of different classes together.
+
+    Two texts of different classes are not both in the class of the band's smallest text,
+    so those in that class need not meet each other.
+    """
     members = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("component", "doc_id")).drop("component")
     first = members.where(F.col("doc_id") == F.col("leader")).select("band", F.col("class_id").alias("leading"))
     members = members.join(first, "band").withColumn("apart", F.col("class_id") != F.col("leading"))
-    bands = members.groupBy("band").agg(F.count("*").alias("n"), F.count_if("apart").alias("n_apart"))
-    bands = bands.where("n_apart > 0").select(
-        "band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    rows = members.join(bands, "band").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    every, kept = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), ["doc_id", "class_id", "samples"]
-    left = rows.where("apart").select("band", F.col("own").alias("x"), every.alias("y"), F.lit(0).alias("side"), *kept)
-    right = rows.select("band", every.alias("x"), F.col("own").alias("y"), F.lit(1).alias("side"), *kept)
-    # Samples agree with a chance of `similarity`; five standard deviations below that, no similar pair is missed.
+    size = F.col("words") + SAMPLE_WORDS
+    sizes = members.groupBy("band").agg(F.sum(F.when(F.col("apart"), size)).alias("left"), F.sum(size).alias("all")).where("left > 0")
+    several = F.col("all") > BLOCK_WORDS
+    sizes = sizes.select(
+        "band", F.ceil(F.col("left") / BLOCK_WORDS).cast("int").alias("lefts"),
+        F.when(several, F.ceil((F.col("all") - F.col("left")) / BLOCK_WORDS)).otherwise(0).cast("int").alias("rights"))
+    spread = F.xxhash64("doc_id")
+    rows = members.join(sizes, "band").withColumn("own", F.when(
+        F.col("apart") | (F.col("rights") == 0), F.pmod(spread, "lefts")).otherwise(F.col("lefts") + F.pmod(spread, F.greatest("rights", F.lit(1)))).cast("int"))
+    others = F.when(F.col("own") < F.col("lefts"), F.col("lefts") + F.col("rights")).otherwise(F.col("lefts"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+    return rows.select("band", "number", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
+                       "own", "apart", "doc_id", "class_id", "samples")
+
+
+def _weigh(weights: Weights):
+    """Hashes and weights of each text's shingles."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in hashed_words(batch.column("text"), lower=True):
+                owner, hashes, weight = weights.of(words)
+                edges = np.searchsorted(owner, np.arange(words.texts + 1))
+                spans = list(zip(edges[:-1], edges[1:], strict=True))
+                yield pa.record_batch(
+                    [batch.column("doc_id")[words.row:words.row + words.texts],
+                     pa.array([hashes[a:b].tobytes() for a, b in spans], pa.binary()),
+                     pa.array([weight[a:b].tobytes() for a, b in spans], pa.binary())],
+                    names=["doc_id", "hashes", "weights"])
+
+    return run
+
+
+def _links_between_classes(members: DataFrame, classes: DataFrame, texts: DataFrame, weights: Weights, similarity: float) -> DataFrame:
+    """Links that join the classes found so far, from comparing every two texts of different classes that share a band."""
+    # Samples agree with a chance of `similarity`; a similar pair is four standard deviations above the limit.
     n = BANDS * ROWS
-    enough = int(n * similarity - 5 * (n * similarity * (1 - similarity)) ** 0.5)
-    return left.unionAll(right).groupBy("band", "x", "y").applyInArrow(_agreeing(enough), "a long, b long").distinct()
+    enough = int(n * similarity - 4 * (n * similarity * (1 - similarity)) ** 0.5)
+    blocks = _blocks(members, classes)
+    rows = corpus.stored(blocks.groupBy("band", "x", "y").applyInArrow(_with_partners(enough), blocks.schema))
+    weighed = _taking_part(texts, rows).mapInArrow(_weigh(weights), "doc_id long, hashes binary, weights binary")
+    return rows.join(weighed, "doc_id").groupBy("band", "x", "y").applyInArrow(_link_block(enough, similarity), "a long, b long")
 
 
 def _followed(links: DataFrame) -> DataFrame:
@@ -276,8 +374,8 @@ def _linked(members: DataFrame, texts: DataFrame, weights: Weights, similarity:
     """Links between similar texts that share a band."""
     pairs = members.groupBy(F.col("doc_id").alias("b")).agg(F.min("leader").alias("a")).where("a != b").select("a", "b")
     links = _similar(pairs, texts, weights, similarity)
-    others = corpus.stored(_other_pairs(members, _followed(links), similarity))
-    return corpus.stored(links.unionAll(_similar(others, texts, weights, similarity)).distinct())
+    others = _links_between_classes(members, _followed(links), texts, weights, similarity)
+    return corpus.stored(links.unionAll(others).distinct())
 
 
 def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: int = SHINGLE) -> DataFrame:
@@ -296,11 +394,11 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingl
              .groupBy("bucket").applyInArrow(_store_recurring(folder), "bucket int, path string").collect())
     weights = Weights({f.bucket: f.path for f in files}, ranges, texts.count(), shingle)
     sampled = corpus.stored(texts.mapInArrow(
-        _sample_texts(weights), "doc_id long, text_hash long, bands array<long>, samples binary"))
+        _sample_texts(weights), "doc_id long, text_hash long, bands array<long>, samples binary, words long"))
     usable = sampled.where(F.col("doc_id").isNotNull() & F.col("text_hash").isNotNull())
     first = corpus.stored(usable.groupBy("text_hash").agg(F.min("doc_id").alias("first_id")))
     chosen = usable.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    banded = chosen.select("doc_id", "samples", F.explode("bands").alias("band"))
+    banded = chosen.select("doc_id", "samples", "words", F.posexplode("bands").alias("number", "band"))
     leaders = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
     links = _linked(corpus.stored(banded.join(leaders, "band")), texts, weights, similarity)
     classes = connected_components(links).withColumnRenamed("node", "first_id")

@@ -69,6 +69,16 @@ def test_one_large_group_of_near_copies(spark):
     assert sum(r.n_links for r in got) < 20 * 1500
 
 
+def test_similar_texts_in_a_large_group_of_less_similar_ones(spark):
+    rng = random.Random(14)
+    base = sentence(rng, 150)
+    texts = [edited(rng, base, 8) for _ in range(300)]
+    texts += [edited(rng, texts[rng.randrange(1, 300)], 1) for _ in range(60)]
+    got = find_near_duplicates(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.class_id for r in got] == by_hand(texts)
+    assert len({r.class_id for r in got}) > 100
+
+
 def test_odd_tables(spark):
     docs = documents(spark, ["x y z " * 9, "q"])
     assert find_near_duplicates(docs.limit(0)).count() == 0
