@@ -14,9 +14,13 @@ window: a range-partitioned sort plus per-partition offsets.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from donorlens.sources import store
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -101,8 +105,9 @@ def global_position(df: DataFrame, order: list[Column], partitions: int | None =
 
     Rows are range-partitioned and sorted on the order, so partition i holds a
     contiguous run; monotonically_increasing_id encodes (partition, index in
-    partition). A table of per-partition counts (one row per partition) gives
-    each partition's offset. No step gathers the rows in one task.
+    partition). The numbered rows are written once to the shared folder, so that the
+    counts per partition, which give each partition's offset, are taken from the same
+    ranges as the rows. No step gathers the rows in one task.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -110,7 +115,10 @@ def global_position(df: DataFrame, order: list[Column], partitions: int | None =
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), 33)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    )
+    ).drop("_mid")
+    path = f"{store.shared_root(spark)}/positions/{uuid.uuid4().hex}"
+    tagged.write.parquet(path)
+    tagged = spark.read.schema(tagged.schema).parquet(path)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     # One row per partition: a bounded table, so its window and broadcast are cheap.
     offsets = counts.select(

@@ -1,6 +1,6 @@
 """Approximate aggregates for dashboards over very large charge tables.
 
-All three keep bounded memory per group: HyperLogLog++ sketches for distinct
+All three keep bounded memory per group: theta sketches for distinct
 donors, Greenwald-Khanna summaries for quantiles, and a frequent-items pass for
 heavy customers. Each is one distributed aggregation with map-side partial
 sketches; no group is gathered whole.
@@ -15,40 +15,20 @@ from donorlens.functions import columns as C
 from donorlens.operators import relations as R
 from donorlens.sources.tables import Tables
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps every day
-# well inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# A theta sketch of 2**14 entries counts exactly until it is full and has a relative
+# standard error of 0.8% from then on, well inside a 5% bound on every day.
+SKETCH_LOG_ENTRIES = 14
 # Rank accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_donors(t: Tables, w: C.ReportWindow, exact_below: int = 2000) -> DataFrame:
-    """Per local day of the window: estimated distinct donors and exact charge count.
-
-    Each day gets a HyperLogLog++ estimate. A sketch's error is relative only in
-    expectation, and on a day with a few dozen donors a single register
-    collision already exceeds 5%, so days whose estimate is below `exact_below`
-    are counted exactly by a second, distributed distinct over just those days.
-    The list of such days is bounded by the window's length, so it is broadcast.
-    """
-    v = R.valid_charges(t).where(C.in_window("creation_date", w)).select(
-        C.local_day("creation_date", w.tz).alias("journee"), C.lower_email("email").alias("email")
-    )
-    sketched = v.groupBy("journee").agg(
-        F.approx_count_distinct("email", rsd=DISTINCT_RSD).alias("_estimate"),
+def approx_daily_donors(t: Tables, w: C.ReportWindow) -> DataFrame:
+    """Per local day of the window: estimated distinct donors and exact charge count."""
+    day = C.local_day("creation_date", w.tz).alias("journee")
+    return R.valid_charges(t).where(C.in_window("creation_date", w)).groupBy(day).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg(C.lower_email("email"), SKETCH_LOG_ENTRIES)).cast("double").alias("donors_estimate"),
         F.count(F.lit(1)).alias("charges"),
     )
-    small_days = sketched.where(F.col("_estimate") < F.lit(exact_below)).select("journee")
-    exact = (
-        v.join(F.broadcast(small_days), "journee", "left_semi")
-        .groupBy("journee", "email").agg(F.lit(1).alias("_one"))
-        .groupBy("journee").agg(F.count("email").alias("_exact"))
-    )
-    return sketched.join(exact, "journee", "left").select(
-        "journee",
-        F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias("donors_estimate"),
-        "charges",
-    )
 
 
 def approx_monthly_gift_quantiles(t: Tables, tz: str = C.DEFAULT_TZ) -> DataFrame:
