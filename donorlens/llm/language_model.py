@@ -1,15 +1,17 @@
-"""Scoring texts with a word-pair model, smoothed after Kneser and Ney.
+"""Scoring texts with a model of three-word runs, smoothed after Kneser and Ney.
 
-The model interpolates two levels. The chance of a word after another comes from the
-pair's discounted count; the rest of the weight goes to how many different words the
-word follows. Three discounts per level, for counts of one, two and more, are set from
-the counts themselves.
+The model interpolates three levels. The chance of a word after two others comes from
+the discounted count of the three; the rest of the weight goes to how many different
+words the last two follow, and from there to how many the word itself follows. Three
+discounts per level, for counts of one, two and more, are set from the counts themselves.
+A text's first word has only the start before it; pairs at the start count as often as
+they occur.
 
-Spark counts the pairs: tasks send sorted arrays of 64-bit hashes per hash range, and
+Spark counts the triples: tasks send sorted arrays of 64-bit hashes per hash range, and
 each range becomes one file of sorted hashes with counts. A second pass over the corpus
-looks up every pair that occurs and sums, per word, what depends on the number of
-different pairs: adding 1/count at each occurrence gives one per pair. Its results are
-stored in the same way. Workers map these files into memory and look words and pairs
+looks up every triple that occurs and sums, per pair, what depends on the number of
+different triples: adding 1/count at each occurrence gives one per triple. A third pass
+does the same per word with the pairs. Workers map these files into memory and look runs
 up by binary search; memory in use does not grow with the model.
 """
 
@@ -35,8 +37,10 @@ RANGES_PER_PARTITION = 2
 FLUSH = 4_000_000
 WORDS_FLUSH = 1_500_000
 LOT_BYTES = 8_000_000
-PAIR = np.dtype([("hash", "<u8"), ("count", "<u4")])
-# Per word: occurrences as a token and as a context, different words before it, and discounts of pairs it begins.
+TRIPLE = np.dtype([("hash", "<u8"), ("count", "<u4")])
+# Per pair: occurrences, different words before it, and discounts of triples it begins.
+PAIR = np.dtype([("hash", "<u8"), ("count", "<u4"), ("follows", "<f4"), ("discounts", "<f8")])
+# Per word: occurrences as a token, what the pairs it begins count, different words before it, and discounts of those pairs.
 WORD = np.dtype([("hash", "<u8"), ("tokens", "<f8"), ("begins", "<f8"), ("follows", "<f8"), ("discounts", "<f8")])
 
 
@@ -56,6 +60,15 @@ class Lot:
     def pairs(self) -> np.ndarray:
         return mix(self.before() * np.uint64(0x9E3779B97F4A7C15) + self.tokens)
 
+    def later(self) -> np.ndarray:
+        """Places of the tokens with two words before them, the start of the text counted as one."""
+        return np.delete(np.arange(len(self.tokens)), self.first[:-1])
+
+    def triples(self) -> np.ndarray:
+        """One for each of the later tokens."""
+        at = self.later()
+        return mix(self.pairs()[at - 1] * np.uint64(0xC2B2AE3D27D4EB4F) + self.tokens[at])
+
 
 def _lots(texts: pa.Array) -> Iterator[Lot]:
     for row, part in slices(texts, LOT_BYTES):
@@ -75,7 +88,7 @@ def _summed(parts: list[np.ndarray]) -> np.ndarray:
     out = every[begins]
     for name in every.dtype.names[1:]:
         if len(begins):
-            out[name] = np.add.reduceat(every[name], begins)
+            out[name] = np.add.reduceat(every[name], begins, dtype=float if every[name].dtype.kind == "f" else None)
     return out
 
 
@@ -97,11 +110,11 @@ def _received(blob: bytes, kind: np.dtype) -> np.ndarray:
 
 def _stored_range(folder: str, kind: np.dtype):
     """Merge a hash range and store it; report the file with the totals that smoothing needs."""
-    level = kind.names[-1] if kind is PAIR else "follows"
+    level = "follows" if "follows" in kind.names else "count"
 
     def run(table: pa.Table) -> pa.Table:
         records = _summed([_received(x.as_py(), kind) for x in table.column("records")])
-        if kind is WORD:
+        if level == "follows":
             records["follows"] = np.rint(records["follows"])
         path = f"{folder}/{uuid.uuid4().hex}"
         write_array(path, records)
@@ -154,8 +167,10 @@ class Table:
 
 @dataclass
 class Model:
+    triples: Table
     pairs: Table
     words: Table
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     different_pairs: float
@@ -166,7 +181,8 @@ class Model:
     def score(self, lot: Lot) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, and the log10 probability by single words and by the model."""
         word, context = self.words.find(lot.tokens), self.words.find(lot.before())
-        pair = self.pairs.find(lot.pairs())["count"].astype(float)
+        found, later = self.pairs.find(lot.pairs()), lot.later()
+        pair = found["follows"].astype(float)
         single = np.log10((word["tokens"] + 0.1) / (self.tokens + 0.1 * (self.vocabulary + 1)))
         follows = word["follows"]
         lower = (follows - self.word_discounts[np.minimum(follows, 3).astype(int)]) / max(self.different_pairs, 1)
@@ -174,24 +190,28 @@ class Model:
         begins = np.maximum(context["begins"], 1)
         weight = np.where(context["begins"] > 0, context["discounts"] / begins, 1.0)
         chance = (pair - self.pair_discounts[np.minimum(pair, 3).astype(int)]) / begins + weight * lower
+        triple, wider = self.triples.find(lot.triples())["count"].astype(float), found[later - 1]
+        begins = np.maximum(wider["count"], 1)
+        weight = np.where(wider["count"] > 0, wider["discounts"] / begins, 1.0)
+        chance[later] = (triple - self.triple_discounts[np.minimum(triple, 3).astype(int)]) / begins + weight * chance[later]
         at = lot.first[:-1]
         return {"n_tokens": np.diff(lot.first), "n_known": np.add.reduceat((word["tokens"] > 0).astype(np.int64), at),
                 "base_score": np.add.reduceat(single, at), "score": np.add.reduceat(np.log10(chance), at)}
 
 
-def _count_pairs(ranges: int):
+def _count_triples(ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
         def counted() -> pa.RecordBatch:
             hashes, counts = np.unique(np.concatenate(held), return_counts=True)
-            out = np.empty(len(hashes), PAIR)
+            out = np.empty(len(hashes), TRIPLE)
             out["hash"], out["count"] = hashes, counts
             return _sent(out, ranges)
 
         for batch in batches:
             for lot in _lots(batch.column("text")):
-                held.append(lot.pairs())
+                held.append(lot.triples())
                 if sum(map(len, held)) > FLUSH:
                     yield counted()
                     held = []
@@ -201,23 +221,16 @@ def _count_pairs(ranges: int):
     return run
 
 
-def _count_words(pairs: Table, discounts: np.ndarray, ranges: int):
+def _sums(count, most: int, ranges: int):
+    """Send what `count` finds in each lot, added up for about `most` records at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
             for lot in _lots(batch.column("text")):
-                count, n = pairs.find(lot.pairs())["count"].astype(float), len(lot.tokens)
-                hashes, at = np.unique(np.concatenate([lot.tokens, lot.before()]), return_inverse=True)
-                found = np.zeros(len(hashes), WORD)
-                found["hash"] = hashes
-                found["tokens"] = np.bincount(at[:n], minlength=len(hashes))
-                found["follows"] = np.bincount(at[:n], 1 / count, len(hashes))
-                found["begins"] = np.bincount(at[n:], minlength=len(hashes))
-                found["discounts"] = np.bincount(at[n:], discounts[np.minimum(count, 3).astype(int)] / count, len(hashes))
-                held.append(found)
-                if sum(map(len, held)) > WORDS_FLUSH:
+                held.append(count(lot))
+                if sum(map(len, held)) > most:
                     held = [_summed(held)]
-                    if len(held[0]) > WORDS_FLUSH // 2:
+                    if len(held[0]) > most // 2:
                         yield _sent(held[0], ranges)
                         held = []
         if held:
@@ -226,6 +239,38 @@ def _count_words(pairs: Table, discounts: np.ndarray, ranges: int):
     return run
 
 
+def _count_pairs(triples: Table, discounts: np.ndarray):
+    def count(lot: Lot) -> np.ndarray:
+        later, triple = lot.later(), triples.find(lot.triples())["count"].astype(float)
+        hashes, at = np.unique(lot.pairs(), return_inverse=True)
+        follows = np.ones(len(at))
+        follows[later] = 1 / triple
+        found = np.zeros(len(hashes), PAIR)
+        found["hash"] = hashes
+        found["count"] = np.bincount(at, minlength=len(hashes))
+        found["follows"] = np.bincount(at, follows, len(hashes))
+        found["discounts"] = np.bincount(at[later - 1], discounts[np.minimum(triple, 3).astype(int)] / triple, len(hashes))
+        return found
+
+    return count
+
+
+def _count_words(pairs: Table, discounts: np.ndarray):
+    def count(lot: Lot) -> np.ndarray:
+        pair, n = pairs.find(lot.pairs()), len(lot.tokens)
+        times, follows = pair["count"].astype(float), pair["follows"].astype(float)
+        hashes, at = np.unique(np.concatenate([lot.tokens, lot.before()]), return_inverse=True)
+        found = np.zeros(len(hashes), WORD)
+        found["hash"] = hashes
+        found["tokens"] = np.bincount(at[:n], minlength=len(hashes))
+        found["follows"] = np.bincount(at[:n], 1 / times, len(hashes))
+        found["begins"] = np.bincount(at[n:], follows / times, len(hashes))
+        found["discounts"] = np.bincount(at[n:], discounts[np.minimum(follows, 3).astype(int)] / times, len(hashes))
+        return found
+
+    return count
+
+
 def _build(rows: DataFrame, folder: str, kind: np.dtype, ranges: int) -> tuple[Table, list[int], dict[str, float]]:
     files = rows.groupBy("bucket").applyInArrow(_stored_range(folder, kind), _STORED).collect()
     of = [sum(f.of[n] for f in files) for n in range(4)]
@@ -240,13 +285,17 @@ def train(texts: DataFrame) -> Model:
     folder = make_folder(f"{store.shared_root(spark)}/language_models/{uuid.uuid4().hex}")
     texts = texts.select(F.col("text").cast("string"))
     sent = "bucket int, records binary"
-    pairs, of, _ = _build(texts.mapInArrow(_count_pairs(ranges), sent), folder, PAIR, ranges)
+    triples, of, _ = _build(texts.mapInArrow(_count_triples(ranges), sent), folder, TRIPLE, ranges)
+    triple_discounts = _discounts(of)
+    counted = _sums(_count_pairs(triples, triple_discounts), FLUSH, ranges)
+    pairs, of, _ = _build(texts.mapInArrow(counted, sent), folder, PAIR, ranges)
     pair_discounts = _discounts(of)
-    words, of, totals = _build(texts.mapInArrow(_count_words(pairs, pair_discounts, ranges), sent), folder, WORD, ranges)
+    counted = _sums(_count_words(pairs, pair_discounts), WORDS_FLUSH, ranges)
+    words, of, totals = _build(texts.mapInArrow(counted, sent), folder, WORD, ranges)
     word_discounts = _discounts(of)
     different = totals["total"]
     taken = word_discounts[1] * of[0] + word_discounts[2] * of[1] + word_discounts[3] * (totals["words"] - of[0] - of[1])
-    return Model(pairs, words, pair_discounts, word_discounts, different, taken / different if different else 1.0,
+    return Model(triples, pairs, words, triple_discounts, pair_discounts, word_discounts, different, taken / different if different else 1.0,
                  round(totals["tokens"]), round(totals["words"]))
 
 

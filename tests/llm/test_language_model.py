@@ -1,39 +1,35 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from donorlens.llm import shared_arrays
-from donorlens.llm.language_model import BEGIN, PAIR, score_documents, train
+from donorlens.llm.language_model import BEGIN, TRIPLE, Lot, _lots, score_documents, train
 from tests.llm.builders import ODD_TEXTS, documents
 
 
 def test_chances_add_up_to_one(spark):
-    # After "a" (and at the start), the chances of all words, the end and an unknown word make one.
+    # After any words, known or not, the chances of all words, the end and an unknown word make one.
     texts = ["a b a c", "a b b d", "b a b", "c d a b e", "A", "e e a d c b", "f g a h", "a i j k"] * 2
     model = train(documents(spark, texts))
-    words = [*"abcdefghijk"]
-    scores = {r.doc_id: r.score for r in score_documents(documents(spark, ["a", *(f"a {w}" for w in words), "a ?"]), model).collect()}
-    # Score of "a w" is start-a, a-w, w-end; take w-end away by scoring it behind another context.
-    ends = {r.doc_id: r for r in score_documents(documents(spark, [f"{w}" for w in words] + ["?"]), model).collect()}
-    starts = _first_word(model, words + ["?"])
-    total = 10 ** (scores[0] - starts[0]) + sum(
-        10 ** (scores[i + 1] - starts[0] - (ends[i].score - starts[i])) for i in range(len(words) + 1))
-    assert total == pytest.approx(1, abs=1e-9)
+    for before in ([], ["a"], ["a", "b"], ["c", "a", "b"], ["b", "?"], ["k", "a"]):
+        start = _score(model, before) if before else 0
+        total = sum(10 ** (_score(model, [*before, w]) - start) for w in "abcdefghijk?")
+        assert total + 10 ** (_score(model, before, end=True) - start) == pytest.approx(1, abs=1e-9)
 
 
-def _first_word(model, words):
-    """log10 chance of each word at the start of a text."""
-    import pyarrow as pa
+def _score(model, words, end=False):
+    """log10 chance that a text starts with these words, or is just them."""
+    (lot,) = _lots(pa.array([" ".join(words)]))
+    n = len(words) + end
+    return float(model.score(Lot(0, np.array([0, n]), lot.tokens[:n]))["score"][0])
 
-    from donorlens.llm.language_model import Lot, _lots
-    out = []
-    for word in words:
-        (lot,) = _lots(pa.array([word]))
-        first = Lot(0, np.array([0, 1]), lot.tokens[:1])
-        out.append(float(model.score(first)["score"][0]))
-    return out
+
+def test_two_words_of_context_count(spark):
+    model = train(documents(spark, ["red fox runs home", "old fox sleeps here"] * 5))
+    assert _score(model, ["red", "fox", "runs"]) > _score(model, ["red", "fox", "sleeps"]) + 0.3
 
 
 def test_held_out_texts_score_better_than_by_single_words(spark):
@@ -69,6 +65,6 @@ def test_counts_and_odd_rows(spark):
 
 def test_arrays_from_a_store_that_is_not_mounted(tmp_path, monkeypatch):
     uri = f"file://{tmp_path}/x"
-    shared_arrays.write_array(uri, np.array([(int(BEGIN), 3)], PAIR))
+    shared_arrays.write_array(uri, np.array([(int(BEGIN), 3)], TRIPLE))
     monkeypatch.setattr(shared_arrays, "LocalFileSystem", str)
-    assert shared_arrays.map_array(uri, PAIR)["count"].tolist() == [3]
+    assert shared_arrays.map_array(uri, TRIPLE)["count"].tolist() == [3]
