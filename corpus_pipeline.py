@@ -13,32 +13,48 @@ from pyspark.sql import functions as F
 from donorlens.llm import corpus, decontamination, near_duplicates, packing, quality_rules, site_lines
 
 
+ROW = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """`docs` with a unique key per row, stored with it so that it never changes."""
+    return docs if ROW in docs.columns else corpus.stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """`docs` with the row's key as doc_id: ids can be null or repeated, and every row needs a verdict of its own."""
+    return docs.withColumn("doc_id", F.col(ROW))
+
+
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id is in `kept`; a null doc_id counts as a value."""
-    kept = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """The rows of `docs` whose key is a doc_id of `kept`."""
+    return docs.join(kept.select(F.col("doc_id").alias("kept_row")), F.col(ROW) == F.col("kept_row"), "left_semi")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the learned quality rules."""
-    judged = quality_rules.judge_quality(docs, corpus.read_table(spark, sf_dir, "labels"))
-    return _only(docs, judged.where("kept"))
+    docs = _keyed(docs)
+    labels = corpus.read_table(spark, sf_dir, "labels").join(docs.select("doc_id", ROW), "doc_id").withColumn("doc_id", F.col(ROW))
+    return _only(docs, quality_rules.judge_quality(_by_row(docs), labels.drop(ROW)).where("kept"))
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that many sites repeat."""
-    return site_lines.drop_widespread_lines(docs)
+    """Documents without the lines that many sites repeat; those that hold nothing else go."""
+    docs = _keyed(docs)
+    cleaned = site_lines.drop_widespread_lines(_by_row(docs.withColumn("given_id", F.col("doc_id"))))
+    return cleaned.withColumn("doc_id", F.col("given_id")).select(docs.columns).where(F.trim("text") != "")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    classes = near_duplicates.find_near_duplicates(docs)
-    return _only(docs, classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))))
+    """One document of each group of near duplicates: the one with the smallest row key."""
+    docs = _keyed(docs)
+    return _only(docs, near_duplicates.find_near_duplicates(_by_row(docs)).where("doc_id = class_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that benchmark passages do not fill by a twentieth or more."""
-    found = decontamination.find_benchmark_passages(docs, corpus.read_table(spark, sf_dir, "benchmark"))
+    docs = _keyed(docs)
+    found = decontamination.find_benchmark_passages(_by_row(docs), corpus.read_table(spark, sf_dir, "benchmark"))
     return _only(docs, found.where(~F.col("contaminated")))
 
 
