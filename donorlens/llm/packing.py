@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -89,19 +88,28 @@ class Sequences:
                 self._move(i, to)
                 return True
         others = np.flatnonzero(fuller[self.place])
-        room = self.free[self.place[others]]
-        one_or_two = [(i,) for i in own] + list(combinations(own[:32], 2))
-        for given in one_or_two:
-            gain = sum(int(self.lengths[i]) for i in given) - self.lengths[others]
-            gain = np.where(gain <= room, gain, 0)
-            best = int(gain.argmax())
-            if gain[best] > 0:
-                back, to = int(others[best]), int(self.place[others[best]])
-                self._move(back, k)
-                for i in given:
-                    self._move(i, to)
-                return True
-        return False
+        lengths = self.lengths[others]
+        reach = lengths + self.free[self.place[others]]
+        furthest = np.zeros(self.size + 1, np.int64)
+        np.maximum.at(furthest, lengths, reach)
+        smallest = np.zeros(self.size + 1, np.int64)  # per sum of given pieces: the smallest piece that it can replace
+        for length in np.flatnonzero(furthest)[::-1].tolist():
+            smallest[length + 1:furthest[length] + 1] = length
+        # Pieces of one length are alike, so two of each length make every possible pair.
+        two = [i for n, i in enumerate(own) if n < 2 or self.lengths[own[n - 2]] != self.lengths[i]]
+        first, second = np.triu_indices(len(two), 1)
+        sums = np.r_[self.lengths[two], self.lengths[two][first] + self.lengths[two][second]]
+        able = np.flatnonzero(smallest[sums])
+        if not len(able):
+            return False
+        n = int(able[0])
+        given = [two[n]] if n < len(two) else [two[first[n - len(two)]], two[second[n - len(two)]]]
+        back = int(others[np.argmax((lengths == smallest[sums[n]]) & (reach >= sums[n]))])
+        to = int(self.place[back])
+        self._move(back, k)
+        for i in given:
+            self._move(i, to)
+        return True
 
     def improve(self) -> None:
         """Let sequences give, the emptiest first, until none can or no smaller number could hold all."""

@@ -47,6 +47,13 @@ def test_exchanges_empty_a_sequence_that_best_fit_leaves():
     assert saved > 0
 
 
+def test_short_pieces_are_exchanged_too():
+    # Only the two shortest of 34 pieces fit in the place of another sequence's 13.
+    found = Sequences(np.array([986, *[20] * 32, 13, 7, 7]), 1000)
+    assert found.free.tolist() == [1, 346]
+    assert found._give(1) and found.free.tolist() == [0, 347]
+
+
 def test_pack_empty_and_full():
     assert pack(np.empty(0, np.int64), 8)[0].tolist() == []
     sequence, offset = pack(np.array([8, 8, 3, 5]), 8)
