@@ -32,8 +32,8 @@ _PATH = "tree long, place long, siblings binary, sides string"
 
 @dataclass
 class Manifest:
-    """leaves: position, doc_id, leaf, tree, subroot, root. blocks and top_blocks: levels of blocks, lowest first,
-    of the languages' trees and of the tree above them. trees: tree, its place in the tree above, subroot."""
+    """leaves: position, doc_id, leaf, tree, place. blocks and top_blocks: levels of blocks, lowest first, of the
+    languages' trees and of the tree above them. trees: tree, its place in the tree above, subroot, root."""
 
     leaves: DataFrame
     blocks: list[DataFrame]
@@ -135,14 +135,13 @@ def build_manifest(docs: DataFrame, block_height: int = BLOCK_HEIGHT) -> Manifes
     rows = corpus.stored(global_position(docs.select("lang", "doc_id", leaf_digest().alias("leaf")), order))
     languages = rows.groupBy(F.col("lang").alias("tree_lang")).agg(F.min("position").alias("tree"), F.count("*").alias("count"))
     rows = rows.join(languages, F.col("lang").eqNullSafe(F.col("tree_lang"))).drop("tree_lang", "lang")
-    rows = rows.withColumn("place", F.col("position") - F.col("tree"))
+    rows = corpus.stored(rows.withColumn("place", F.col("position") - F.col("tree")))
     blocks, subroots = _build_trees(rows.select("tree", "place", "count", F.col("leaf").alias("digest")), block_height)
     trees = global_position(subroots.withColumnRenamed("root", "subroot"), [F.col("tree")])
     trees = corpus.stored(trees.withColumn("place", F.col("position") - 1).drop("position"))
     top = trees.select(F.lit(0).cast("long").alias("tree"), "place", F.lit(trees.count()).cast("long").alias("count"), F.col("subroot").alias("digest"))
     top_blocks, root = _build_trees(top, block_height)
-    known = trees.select("tree", "subroot").crossJoin(F.broadcast(root.select("root")))
-    return Manifest(rows.join(known, "tree").drop("count"), blocks, trees, top_blocks)
+    return Manifest(rows.drop("count"), blocks, corpus.stored(trees.crossJoin(F.broadcast(root.select("root")))), top_blocks)
 
 
 def proofs(manifest: Manifest) -> DataFrame:
@@ -158,14 +157,13 @@ def proofs(manifest: Manifest) -> DataFrame:
 
 def folded_root(leaf: Column, siblings: Column, sides: Column) -> Column:
     """The root that a leaf's digest and its siblings lead to."""
-    digests = F.lower(F.hex(siblings))
     start = F.struct(leaf.alias("digest"), F.lit(1).alias("next"))
 
     def parent(node: Column, side: Column) -> Column:
-        beside = F.substring(digests, node["next"], F.lit(64))
+        beside = F.lower(F.hex(F.substring(siblings, node["next"], F.lit(32))))
         joined = F.when(side == "l", F.concat(beside, node["digest"])).when(side == "r", F.concat(node["digest"], beside))
         return F.struct(F.sha2(F.coalesce(joined, node["digest"]), 256).alias("digest"),
-                        (node["next"] + F.when(side == "-", 0).otherwise(64)).alias("next"))
+                        (node["next"] + F.when(side == "-", 0).otherwise(32)).alias("next"))
 
     return F.aggregate(F.array_remove(F.split(sides, ""), ""), start, parent, lambda node: node["digest"])
 
@@ -184,7 +182,8 @@ def verify(docs: DataFrame, manifest: Manifest) -> DataFrame:
     placed = (received.join(same, F.col("doc_id").eqNullSafe(F.col("same_id")) & (F.col("received") == F.col("same_leaf")), "left")
               .join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left")
               .select("doc_id", "received", F.coalesce("same", "first").alias("position")))
-    recorded = manifest.leaves.drop("doc_id").join(proofs(manifest), ["tree", "place"])
+    trees = manifest.trees.select("tree", "subroot", "root")
+    recorded = manifest.leaves.drop("doc_id").join(trees, "tree").join(proofs(manifest), ["tree", "place"])
     folded = F.when(F.col("leaf").isNotNull(), folded_root(F.col("received"), F.col("siblings"), F.col("sides")))
     return (placed.join(recorded, "position", "left")
             .select("doc_id", "leaf", "subroot", "root", F.sha2(F.lower(F.hex("siblings")), 256).alias("proof_sha256"), folded.alias("folded_root"))

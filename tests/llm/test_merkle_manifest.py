@@ -48,7 +48,7 @@ def test_every_node_has_a_place_of_its_own():
     assert list(merkle_manifest.address(4, 3, np.arange(4))) == [4, 5, 7, 8]
 
 
-@pytest.mark.parametrize("height", [2, 12])
+@pytest.mark.parametrize("height", [3, 12])
 def test_proofs_equal_those_of_plain_trees(spark, height):
     rng = random.Random(5)
     texts = [*ODD_TEXTS, *[f"text {i}" for i in range(60)]]
