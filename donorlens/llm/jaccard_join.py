@@ -66,33 +66,33 @@ def _keep_sets(folder: str, size: int):
                 continue
             sets = [s for words in hashed_words(batch.column("text"), lower=True) for s in _sets(words, size)]
             lengths = np.array([len(s) for s in sets])
-            path = f"{folder}/{uuid.uuid4().hex}"
-            write_array(path, np.concatenate([np.array([len(sets)]), lengths]).astype(np.uint64))
-            write_array(f"{path}-shingles", np.concatenate(sets))
+            chunk = uuid.uuid4().int >> 65
+            write_array(f"{folder}/{chunk}-lengths", lengths.astype(np.int64))
+            write_array(f"{folder}/{chunk}-shingles", np.concatenate(sets))
             digests = [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-            yield pa.record_batch([batch.column("doc_id"), pa.array([path] * len(sets)), pa.array(np.arange(len(sets))),
+            yield pa.record_batch([batch.column("doc_id"), pa.array([chunk] * len(sets), pa.int64()), pa.array(np.arange(len(sets))),
                                    pa.array(lengths.astype(np.int64)), pa.array(digests, pa.binary())],
                                   names=["doc_id", "chunk", "place", "n_shingles", "digest"])
 
     return run
 
 
-def _chunk(path: str) -> tuple[np.ndarray, np.ndarray]:
-    """Where the documents of a file begin and end, and their shingles."""
-    return np.concatenate([[0], np.cumsum(map_array(path, np.uint64)[1:].astype(np.int64))]), map_array(f"{path}-shingles", np.uint64)
+def _chunk(folder: str, chunk: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the documents of a batch begin and end, and their shingles."""
+    return np.r_[0, np.cumsum(map_array(f"{folder}/{chunk}-lengths", np.int64))], map_array(f"{folder}/{chunk}-shingles", np.uint64)
 
 
-def _count(ranges: int):
+def _count(folder: str, ranges: int):
     """The number of documents per shingle of each file, cut into hash ranges."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch.column("chunk").to_pylist():
-                hashes, counts = np.unique(_chunk(path)[1], return_counts=True)
+            for chunk in batch.column("chunk").to_pylist():
+                hashes, counts = np.unique(_chunk(folder, chunk)[1], return_counts=True)
                 parts = cut(hashes, ranges)
                 # Most shingles stand in one document; only other counts are sent, with their places.
                 more = [np.flatnonzero(counts[a:b] > 1).astype(np.uint32) for _, a, b in parts]
                 yield pa.record_batch([
-                    pa.array([k for k, _, _ in parts], pa.int32()), pa.array([path] * len(parts), pa.string()),
+                    pa.array([k for k, _, _ in parts], pa.int32()), pa.array([chunk] * len(parts), pa.int64()),
                     pa.array([hashes[a:b].tobytes() for _, a, b in parts], pa.binary()),
                     pa.array([m.tobytes() for m in more], pa.binary()),
                     pa.array([counts[a:b][m].astype(np.uint32).tobytes() for (_, a, b), m in zip(parts, more, strict=True)], pa.binary())],
@@ -122,15 +122,15 @@ def _recurring(table: pa.Table) -> pa.Table:
                      "totals": pa.array([t for _, t in rows], pa.binary())})
 
 
-def _rarest(percent: int):
+def _rarest(folder: str, percent: int):
     """The recurring ones among each document's rarest shingles, of which a similar document must share at least one."""
     def run(table: pa.Table) -> pa.Table:
-        path = table["chunk"][0].as_py()
+        chunk = table["chunk"][0].as_py()
         known = np.concatenate([np.frombuffer(h.as_buffer(), np.uint64) for h in table["hashes"]])
         totals = np.concatenate([np.frombuffer(t.as_buffer(), np.int64) for t in table["totals"]])
         order = np.argsort(known)
         known, totals = np.append(known[order], 0), np.append(totals[order], 0)
-        edges, hashes = _chunk(path)
+        edges, hashes = _chunk(folder, chunk)
         lengths, owner = np.diff(edges), np.repeat(np.arange(len(edges) - 1), np.diff(edges))
         at = np.searchsorted(known[:-1], hashes)
         recurs = (at < len(known) - 1) & (known[at] == hashes)
@@ -142,16 +142,19 @@ def _rarest(percent: int):
         # Shingles of one document only are the rarest; they take up places but meet nobody.
         places = lengths - -(-percent * lengths // 100) + 1 - (lengths - have)
         keep = rank < places[owner]
-        return pa.table({"chunk": pa.array([path] * int(keep.sum()), pa.string()), "place": owner[keep], "shingle": hashes[keep].view(np.int64)})
+        return pa.table({"chunk": np.full(keep.sum(), chunk), "place": owner[keep], "shingle": hashes[keep].view(np.int64)})
 
     return run
 
 
-def _fetch(table: pa.Table) -> pa.Table:
+def _fetch(folder: str):
     """Adds the documents' shingles, all from one file."""
-    edges, hashes = _chunk(table["chunk"][0].as_py())
-    own = [hashes[edges[i]:edges[i + 1]].tobytes() for i in table["place"].to_pylist()]
-    return table.append_column("shingles", pa.array(own, pa.binary()))
+    def run(table: pa.Table) -> pa.Table:
+        edges, hashes = _chunk(folder, table["chunk"][0].as_py())
+        own = [hashes[edges[i]:edges[i + 1]].tobytes() for i in table["place"].to_pylist()]
+        return table.append_column("shingles", pa.array(own, pa.binary()))
+
+    return run
 
 
 class Region:
@@ -221,21 +224,21 @@ def _join_block(percent: int):
     return run
 
 
-def _with_shingles(rows: DataFrame) -> DataFrame:
+def _with_shingles(rows: DataFrame, folder: str) -> DataFrame:
     """Adds the shingles of each row's document, read from its file."""
     schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
     files = rows.repartition(corpus.parallelism(rows.sparkSession), "chunk")
-    return files.groupBy("chunk").applyInArrow(_fetch, f"{schema}, shingles binary")
+    return files.groupBy("chunk").applyInArrow(_fetch(folder), f"{schema}, shingles binary")
 
 
-def _measured(regions: DataFrame, percent: int) -> DataFrame:
+def _measured(regions: DataFrame, folder: str, percent: int) -> DataFrame:
     """pivot, doc_id, chunk, place, distance; the documents of a large region are dealt to several tasks, each with the pivot."""
     parts = regions.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
     every = F.sequence(F.lit(0), F.col("parts") - 1)
     rows = regions.join(parts, "pivot").withColumn("part", F.explode(F.when(F.col("doc_id") == F.col("pivot"), every).otherwise(F.array(own))))
-    return _with_shingles(rows.drop("parts")).groupBy("pivot", "part").applyInArrow(
-        _from_pivot(percent), "pivot long, doc_id long, chunk string, place long, distance double")
+    return _with_shingles(rows.drop("parts"), folder).groupBy("pivot", "part").applyInArrow(
+        _from_pivot(percent), "pivot long, doc_id long, chunk long, place long, distance double")
 
 
 def _blocks(measured: DataFrame, radius: float) -> DataFrame:
@@ -265,20 +268,21 @@ def join_by_similarity(docs: DataFrame, percent: int = PERCENT, shingle: int = S
     tasks, radius = corpus.parallelism(spark), 1 - percent / 100 + 1e-9
     folder = make_folder(f"{store.shared_root(spark)}/shingle_sets/{uuid.uuid4().hex}")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = corpus.stored(texts.mapInArrow(_keep_sets(folder, shingle), "doc_id long, chunk string, place long, n_shingles long, digest binary"))
+    sets = corpus.stored(texts.mapInArrow(_keep_sets(folder, shingle), "doc_id long, chunk long, place long, n_shingles long, digest binary"))
     firsts = sets.where("doc_id is not null and digest is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "chunk", "place")).alias("first"))
     firsts = corpus.stored(firsts.select("digest", "first.*"))
 
     counted = sets.select("chunk").distinct().repartition(tasks, "chunk").mapInArrow(
-        _count(2 * tasks), "range int, chunk string, hashes binary, places binary, counts binary")
-    recurring = counted.groupBy("range").applyInArrow(_recurring, "chunk string, hashes binary, totals binary")
-    rarest = recurring.repartition(tasks, "chunk").groupBy("chunk").applyInArrow(_rarest(percent), "chunk string, place long, shingle long")
-    rarest = corpus.stored(rarest.join(firsts, ["chunk", "place"]).select("shingle", "doc_id", "chunk", "place"))
+        _count(folder, 2 * tasks), "range int, chunk long, hashes binary, places binary, counts binary")
+    recurring = counted.groupBy("range").applyInArrow(_recurring, "chunk long, hashes binary, totals binary")
+    rarest = recurring.repartition(tasks, "chunk").groupBy("chunk").applyInArrow(_rarest(folder, percent), "chunk long, place long, shingle long")
+    # Both sides grow with the corpus. Ids compress so well that the stored size would suggest a broadcast.
+    rarest = corpus.stored(rarest.join(firsts.hint("merge"), ["chunk", "place"]).select("shingle", "doc_id", "chunk", "place"))
 
     pivots = rarest.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
     regions = corpus.stored(rarest.join(pivots, "shingle").select("pivot", "doc_id", "chunk", "place").distinct())
-    measured = corpus.stored(_measured(regions, percent))
-    blocks = corpus.stored(_with_shingles(_blocks(measured, radius)).groupBy("pivot", "x", "y").applyInArrow(_join_block(percent), "a long, b long"))
+    measured = corpus.stored(_measured(regions, folder, percent))
+    blocks = corpus.stored(_with_shingles(_blocks(measured, radius), folder).groupBy("pivot", "x", "y").applyInArrow(_join_block(percent), "a long, b long"))
     links = measured.where(F.col("distance") <= radius).select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).unionAll(blocks)
     components = connected_components(links)
     own = firsts.join(components, F.col("doc_id") == F.col("node"), "left").select("digest", F.coalesce("component", "doc_id").alias("component"))
