@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.llm import corpus
-from donorlens.llm.runs import cut
+from donorlens.llm.runs import cut, range_of
 from donorlens.llm.shared_arrays import make_folder, map_array, write_array
 from donorlens.llm.words import Words, hashed_words, mix
 from donorlens.operators.components import connected_components
@@ -83,7 +83,11 @@ def _chunk(folder: str, chunk: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(folder: str, ranges: int):
-    """The number of documents per shingle of each file, cut into hash ranges."""
+    """The number of documents per shingle of each file, cut into hash ranges.
+
+    In a range, a shingle goes by half its bits. Two that agree in them count as one, which makes both
+    look more frequent; any order of the shingles finds the same links.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in batch.column("chunk").to_pylist():
@@ -93,7 +97,7 @@ def _count(folder: str, ranges: int):
                 more = [np.flatnonzero(counts[a:b] > 1).astype(np.uint32) for _, a, b in parts]
                 yield pa.record_batch([
                     pa.array([k for k, _, _ in parts], pa.int32()), pa.array([chunk] * len(parts), pa.int64()),
-                    pa.array([hashes[a:b].tobytes() for _, a, b in parts], pa.binary()),
+                    pa.array([hashes[a:b].astype(np.uint32).tobytes() for _, a, b in parts], pa.binary()),
                     pa.array([m.tobytes() for m in more], pa.binary()),
                     pa.array([counts[a:b][m].astype(np.uint32).tobytes() for (_, a, b), m in zip(parts, more, strict=True)], pa.binary())],
                     names=["range", "chunk", "hashes", "places", "counts"])
@@ -103,7 +107,7 @@ def _count(folder: str, ranges: int):
 
 def _recurring(table: pa.Table) -> pa.Table:
     """For every file, those of its shingles that several documents of the corpus have, with their number."""
-    hashes = [np.frombuffer(h.as_buffer(), np.uint64) for h in table["hashes"]]
+    hashes = [np.frombuffer(h.as_buffer(), np.uint32) for h in table["hashes"]]
     counts = [np.ones(len(h), np.int64) for h in hashes]
     for own, places, more in zip(counts, table["places"], table["counts"], strict=True):
         own[np.frombuffer(places.as_buffer(), np.uint32)] = np.frombuffer(more.as_buffer(), np.uint32)
@@ -118,22 +122,23 @@ def _recurring(table: pa.Table) -> pa.Table:
         at = np.searchsorted(known, own)
         at = at[(at < len(known)) & (np.append(known, 0)[at] == own)] if len(known) else at[:0]
         rows.append((known[at].tobytes(), totals[at].tobytes()))
-    return pa.table({"chunk": table["chunk"], "hashes": pa.array([h for h, _ in rows], pa.binary()),
+    return pa.table({"range": table["range"], "chunk": table["chunk"], "hashes": pa.array([h for h, _ in rows], pa.binary()),
                      "totals": pa.array([t for _, t in rows], pa.binary())})
 
 
-def _rarest(folder: str, percent: int):
+def _rarest(folder: str, ranges: int, percent: int):
     """The recurring ones among each document's rarest shingles, of which a similar document must share at least one."""
     def run(table: pa.Table) -> pa.Table:
         chunk = table["chunk"][0].as_py()
-        known = np.concatenate([np.frombuffer(h.as_buffer(), np.uint64) for h in table["hashes"]])
+        known = np.concatenate([np.frombuffer(h.as_buffer(), np.uint32) + np.uint64(k << 32) for k, h in zip(table["range"].to_pylist(), table["hashes"], strict=True)])
         totals = np.concatenate([np.frombuffer(t.as_buffer(), np.int64) for t in table["totals"]])
         order = np.argsort(known)
         known, totals = np.append(known[order], 0), np.append(totals[order], 0)
         edges, hashes = _chunk(folder, chunk)
         lengths, owner = np.diff(edges), np.repeat(np.arange(len(edges) - 1), np.diff(edges))
-        at = np.searchsorted(known[:-1], hashes)
-        recurs = (at < len(known) - 1) & (known[at] == hashes)
+        keys = (range_of(hashes, ranges).astype(np.uint64) << np.uint64(32)) + hashes.astype(np.uint32)
+        at = np.searchsorted(known[:-1], keys)
+        recurs = (at < len(known) - 1) & (known[at] == keys)
         owner, hashes, totals = owner[recurs], hashes[recurs], totals[at[recurs]]
         order = np.lexsort((hashes, totals, owner))
         owner, hashes = owner[order], hashes[order]
@@ -272,10 +277,11 @@ def join_by_similarity(docs: DataFrame, percent: int = PERCENT, shingle: int = S
     firsts = sets.where("doc_id is not null and digest is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "chunk", "place")).alias("first"))
     firsts = corpus.stored(firsts.select("digest", "first.*"))
 
-    counted = sets.select("chunk").distinct().repartition(tasks, "chunk").mapInArrow(
-        _count(folder, 2 * tasks), "range int, chunk long, hashes binary, places binary, counts binary")
-    recurring = counted.groupBy("range").applyInArrow(_recurring, "chunk long, hashes binary, totals binary")
-    rarest = recurring.repartition(tasks, "chunk").groupBy("chunk").applyInArrow(_rarest(folder, percent), "chunk long, place long, shingle long")
+    ranges = 2 * tasks
+    counted = sets.select("chunk").distinct().repartition(tasks).mapInArrow(
+        _count(folder, ranges), "range int, chunk long, hashes binary, places binary, counts binary")
+    recurring = counted.groupBy("range").applyInArrow(_recurring, "range int, chunk long, hashes binary, totals binary")
+    rarest = recurring.repartition(tasks, "chunk").groupBy("chunk").applyInArrow(_rarest(folder, ranges, percent), "chunk long, place long, shingle long")
     # Both sides grow with the corpus. Ids compress so well that the stored size would suggest a broadcast.
     rarest = corpus.stored(rarest.join(firsts.hint("merge"), ["chunk", "place"]).select("shingle", "doc_id", "chunk", "place"))
 
