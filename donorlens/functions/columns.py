@@ -99,6 +99,11 @@ def utc_of_local(value: dt.date | dt.datetime, tz: str) -> Column:
     return F.convert_timezone(F.lit(tz), F.lit("UTC"), ntz_literal(value))
 
 
+def utc_of_local_date(date: Column | str, tz: str) -> Column:
+    """The UTC instant at which a local date begins."""
+    return F.convert_timezone(F.lit(tz), F.lit("UTC"), _col(date).cast("timestamp_ntz"))
+
+
 def day_string(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd")
 

@@ -9,12 +9,15 @@ Library functions in `donorlens.plans` take any parameters.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.functions.columns import ReportWindow
 from donorlens.operators import relations as R
-from donorlens.plans import approx, blocks, daily, giving, identity, members, models, quality, scheduled, subscriptions
+from donorlens.plans import (approx, blocks, daily, finance, giving, identity, members, models, privacy, quality, scheduled,
+                             subscriptions)
 from donorlens.sources import store
 from donorlens.streaming import streams
 from donorlens.sources.tables import load_tables
@@ -128,6 +131,7 @@ donor_reactivation = _table_job(giving.donor_reactivation)
 member_running_total = _table_job(giving.member_running_total)
 recurring_amount_changes = _table_job(giving.recurring_amount_changes)
 subscription_tenure = _table_job(subscriptions.subscription_tenure)
+churn_after_failed_payment = _table_job(subscriptions.churn_after_failed_payment)
 subscription_status_summary = _table_job(subscriptions.subscription_status_summary)
 one_time_to_recurring_conversions = _table_job(subscriptions.one_time_to_recurring_conversions)
 
@@ -149,6 +153,25 @@ failed_charge_rate_daily = _standard(giving.failed_charge_rate_daily)
 refunds_daily = _standard(giving.refunds_daily)
 
 
+report_reconciliation = _standard(finance.report_reconciliation)
+
+
+def annual_donation_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the receipts of all ended years as a stored table and returns them."""
+    return _stored(finance.annual_donation_receipts(load_tables(spark, tables_dir), STANDARD_RUN.as_of, STANDARD_RUN.tz),
+                   "annual_donation_receipts")
+
+
+def pseudonymised_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes a copy of all tables without personal details, and returns its customers.
+
+    The secret comes from the setting spark.donorlens.secret; without it, each copy gets one of its own.
+    """
+    secret = spark.conf.get("spark.donorlens.secret", None) or secrets.token_hex(32)
+    target = f"{store.shared_root(spark)}/pseudonymised/{uuid.uuid4().hex}"
+    return privacy.pseudonymised_tables(load_tables(spark, tables_dir), target, secret)
+
+
 def member_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return giving.member_rfm_scores(load_tables(spark, tables_dir), STANDARD_RUN.as_of, STANDARD_RUN.tz)
 
@@ -250,6 +273,19 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.monthly_revenue_forecast(load_tables(spark, tables_dir), STANDARD_RUN)
 
 
+def donor_segments_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every member's moves between segments as a stored table and returns their number per month."""
+    moves = _stored(models.segment_moves(load_tables(spark, tables_dir), STANDARD_RUN), "donor_segment_moves")
+    return models.donor_segments_stability(moves)
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the mean errors per metric and horizon as a stored table and returns all errors."""
+    errors = store.kept(models.forecast_backtest(load_tables(spark, tables_dir), STANDARD_RUN))
+    _stored(models.mean_forecast_errors(errors), "forecast_errors")
+    return errors
+
+
 def subscription_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.subscription_churn_model(load_tables(spark, tables_dir), STANDARD_RUN.as_of, STANDARD_RUN.tz)
 

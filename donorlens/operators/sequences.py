@@ -172,3 +172,22 @@ def arrival_position(df: DataFrame) -> DataFrame:
         *[F.col(c) for c in df.columns],
         (F.col("_offset") + F.col("_idx") + F.lit(1)).cast("bigint").alias("position"),
     )
+
+
+def latest_before(queries: DataFrame, facts: DataFrame, key: str, at: str, fact: Column) -> DataFrame:
+    """Add `latest`: the greatest `fact` of the same key at or before each query's instant, null if there is none.
+
+    `fact` is a struct over the columns of `facts` that starts with `at`, so the latest fact wins and
+    its further fields settle ties. Queries and facts are never paired: both run through one ordered
+    pass per (key, hour), and the greatest fact of every hour is carried forward to the later ones.
+    """
+    query = F.struct(*[F.col(c) for c in queries.columns])
+    known = facts.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(at).alias("_at"), fact.alias("_fact"))
+    asked = queries.select(F.col(key).alias("_key"), F.col(at).alias("_at"), query.alias("_query"))
+    events = known.unionByName(asked, allowMissingColumns=True).withColumn("_bucket", hour_bucket("_at"))
+    so_far = Window.partitionBy("_key", "_bucket").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    within = events.select("_key", "_bucket", "_query", F.max("_fact").over(so_far).alias("_latest")).where("_query is not null")
+    earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("_key", "_bucket").agg(F.max("_fact").alias("_last")).select(
+        "_key", "_bucket", F.max("_last").over(earlier).alias("_carried"))
+    return within.join(carried, ["_key", "_bucket"], "left").select("_query.*", F.coalesce("_latest", "_carried").alias("latest"))

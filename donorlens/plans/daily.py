@@ -251,18 +251,20 @@ def daily_breakdown(t: Tables, w: C.ReportWindow, stage: bool = True) -> DataFra
     """The seven daily metrics stacked into one long table, one row per day and label.
 
     Five metrics start from the same succeeded in-window charges. With `stage`,
-    that join of the charge fact to its detail runs once and is checkpointed to
-    the shared folder (spark.checkpoint.dir), so the largest tables are scanned
-    and shuffled once instead of five times, and a lost executor recovers from
-    the checkpoint. Without it, each metric plans its own join.
+    that join of the charge fact to its detail runs once and is written to the
+    shared folder (spark.checkpoint.dir) as a columnar table, of which each metric
+    reads its own columns. The report, a few rows per day, is written as well, and
+    the charges are removed. Without it, each metric plans its own join.
     """
-    charges = None
-    if stage:
-        store.ensure_checkpoint_dir(t.fact_charge.sparkSession)
-        charges = succeeded_charges(t, w).checkpoint(eager=True)
-    return reduce(DataFrame.unionByName, [
-        part(t, w, charges) if part in CHARGE_PARTS else part(t, w) for part in PARTS
-    ])
+    def stacked(charges: DataFrame | None) -> DataFrame:
+        return reduce(DataFrame.unionByName, [
+            part(t, w, charges) if part in CHARGE_PARTS else part(t, w) for part in PARTS
+        ])
+
+    if not stage:
+        return stacked(None)
+    with store.staged(succeeded_charges(t, w)) as charges:
+        return store.kept(stacked(charges))
 
 
 def daily_breakdown_wide(t: Tables, w: C.ReportWindow) -> DataFrame:

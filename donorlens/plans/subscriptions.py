@@ -178,3 +178,19 @@ def one_time_to_recurring_conversions(t: Tables) -> DataFrame:
         S.whole_days(F.col("first_gift_at"), F.col("_p.subscription_created")).alias("days_to_convert"),
         F.col("_p.subscription_amount").alias("subscription_amount"),
     )
+
+
+def churn_after_failed_payment(t: Tables) -> DataFrame:
+    """Cancelled subscriptions with their owner's last recurring charge, and whether it had failed.
+
+    The tables do not tie charges to subscriptions, so all recurring charges of the owner count,
+    whatever their status. Only charges at or before the first cancellation do.
+    """
+    cancelled = _subscriptions_with_first_cancel(t).where(F.col("canceled_at").isNotNull()).select(
+        "id_subscription_detail", "id_customer", F.col("canceled_at").alias("at"))
+    charges = R.charges_with_detail(t).where(~C.mentions_unique("description")).withColumnRenamed("creation_date", "at")
+    charge = F.struct("at", "id_charge", F.lower("charge_status").alias("status"))
+    return S.latest_before(cancelled, charges, "id_customer", "at", charge).select(
+        "id_subscription_detail", "id_customer", F.col("at").alias("canceled_at"),
+        F.col("latest.id_charge").alias("last_charge"), F.col("latest.at").alias("last_charge_at"),
+        F.col("latest.status").alias("last_status"), F.coalesce(F.col("latest.status") == "failed", F.lit(False)).alias("after_failure"))

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +54,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(root)
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """`df` written to a folder of its own in the shared folder and read back."""
+    path = f"{shared_root(df.sparkSession)}/results/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """`df` as a columnar table in the shared folder, removed at the end of the block.
+
+    Plans that read it several times scan only the columns they use. Results must be written
+    inside the block.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/staged/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _manifest_path(root: str, name: str) -> str:
     return f"{root}/{name}/_manifest"
 
