@@ -144,7 +144,8 @@ class CachedTokenizer:
 
     Vocabularies with word ends never join text across white space, so a text's ids
     are those of its words. Commas and full stops after a letter always start a new
-    word piece too, which keeps the distinct words few. Worker processes live for many
+    word piece too, which keeps the distinct words few. A letter whose lower case ends in
+    a mark, such as a dotted capital I, doesn't count: the mark joins what follows. Worker processes live for many
     tasks and keep what they have seen, up to `CACHED_WORDS` words.
     """
 
@@ -163,7 +164,7 @@ class CachedTokenizer:
         return found
 
     def _learn(self, words: list[str]) -> None:
-        marked = {w: w[:-1] for w in words if w[-1] in ".," and w[-2:-1].isalpha()}
+        marked = {w: w[:-1] for w in words if w[-1] in ".," and w[-2:-1].lower()[-1:].isalpha()}
         self.known.update(self._encode(
             [w for w in dict.fromkeys([*(marked.get(w, w) for w in words), ".", ","]) if w not in self.known]))
         self.known.update({w: self.known[stem] + self.known[w[-1]] for w, stem in marked.items()})

@@ -2,9 +2,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from donorlens.llm.packing import Sequences, pack, pack_documents
+from donorlens.llm.packing import CachedTokenizer, Sequences, pack, pack_documents
 from tests.llm.builders import ODD_TEXTS, documents, sentence
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -29,6 +30,15 @@ def test_round_trip(spark):
     assert len(sequences) <= 1.02 * sum(p.length for p in pieces) / 256 + 2
 
 
+def test_cached_words_give_the_ids_of_whole_texts():
+    rng, letters = random.Random(9), "abcXYZéÉßİıΣςǅﬁ北あ한́̇٣½_-'’.,,..;!? \t\n\u200d🙂"
+    texts = ["TÜRKİYE CUMHURİYETİ, ANKARA", "İ. İ,"] + ["".join(rng.choices(letters, k=rng.randrange(1, 14))) for _ in range(20_000)]
+    ids, edges = CachedTokenizer(FILE).ids(pa.array(texts), 0)
+    whole = Tokenizer.from_file(FILE)
+    for text, a, b in zip(texts, edges, edges[1:]):
+        assert ids[a:b].tolist() == [*whole.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_exchanges_empty_a_sequence_that_best_fit_leaves():
     rng = np.random.default_rng(1)
     saved = 0
