@@ -21,6 +21,8 @@ WINDOW = 13
 PHRASE = 5
 HIT_SHARE = 0.05
 BROADCAST_PHRASES = 1_000_000
+# Texts are searched in parts of so many words, which keeps the work in line with their length.
+PART = 64
 _NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -48,12 +50,20 @@ def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 def _meetings(docs: DataFrame, phrases: DataFrame, size: int, window: int, few: bool) -> DataFrame:
     """Every place where a document has one of the phrases, with the words around it."""
     wanted = phrases.where(F.col("size") == size).select("phrase").distinct()
-    words = docs.select("doc_id", plain_words(F.col("text")).alias("words"))
-    places = words.select("doc_id", "words", F.posexplode(_phrases("words", size)).alias("at", "phrase"))
-    before = F.least("at", F.lit(window - size))
+    lead = F.lit(window - size)
+    words = docs.select("doc_id", plain_words(F.col("text")).alias("every"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("every") - 1, F.lit(0)), F.lit(PART))
+    # A part begins `lead` words early and ends a window late, so that it holds all that surrounds its phrases.
+    parts = words.select("doc_id", F.inline(F.transform(starts, lambda s: F.struct(
+        s.alias("start"), F.least(s, lead).alias("skip"),
+        F.slice("every", F.greatest(s - lead, F.lit(0)) + 1, lead + PART + window).alias("words")))))
+    own = F.slice(_phrases("words", size), F.col("skip") + 1, F.lit(PART))
+    places = parts.select("doc_id", "start", "skip", "words", F.posexplode(own).alias("step", "phrase"))
+    places = places.withColumn("at", F.col("start") + F.col("step"))
+    before = F.least("at", lead)
     return places.join(F.broadcast(wanted) if few else wanted, "phrase").select(
         "doc_id", "phrase", F.lit(size).alias("size"), "at", before.alias("before"),
-        F.slice("words", F.col("at") - before + 1, before + window).alias("around"))
+        F.slice("words", F.col("skip") + F.col("step") - before + 1, before + window).alias("around"))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, phrase: int = PHRASE,
@@ -89,7 +99,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
            .groupBy("doc_id").agg(F.count("*").alias("n_hit")))
     items = (found.select("doc_id", F.explode("items").alias("item")).distinct()
              .groupBy("doc_id").agg(F.array_sort(F.collect_list("item")).alias("items")))
-    results = hit.join(items, hit.doc_id.eqNullSafe(items.doc_id)).select(hit.doc_id.alias("hit_id"), "n_hit", "items")
+    # Items without an id hit words too, but have nothing to list.
+    results = hit.join(items, hit.doc_id.eqNullSafe(items.doc_id), "left").select(hit.doc_id.alias("hit_id"), "n_hit", "items")
     counted = docs.select("doc_id", F.size(plain_words(F.col("text"))).cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return counted.join(results, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").select(

@@ -21,7 +21,7 @@ def by_hand(texts, items, window):
                 for at in range(len(words) - size + 1):
                     if words[at:at + size] == item[k:k + size]:
                         hit |= set(range(at, at + size))
-                        found.add(str(item_id))
+                        found |= {str(item_id)} - {"None"}
         out.append((len(words), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words)))
     return out
 
@@ -32,10 +32,11 @@ def test_equals_a_search_by_hand(spark):
     items.append(items[0])
     texts = [sentence(rng, rng.randrange(1, 90), 40) for _ in range(30)]
     texts += [f"{sentence(rng, 20)}, {items[k].upper()}; {sentence(rng, 20 * k)}" for k in (0, 1, 2, 3, 10)]
-    texts += [items[0][9:], items[0] + " " + items[0], "é é stay apart", *ODD_TEXTS[:-2]]
-    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts += [items[0][9:], items[0] + " " + items[0], "é é stay apart", *ODD_TEXTS, f"{ODD_TEXTS[-2]} {items[0]} {ODD_TEXTS[-2]}", "unnamed item here"]
+    named = [*enumerate(items), (None, "unnamed item")]
+    benchmark = spark.createDataFrame(named, "item_id long, text string")
     got = find_benchmark_passages(documents(spark, texts), benchmark).orderBy("doc_id").collect()
-    assert [tuple(r)[1:] for r in got] == by_hand(texts, list(enumerate(items)), 13)
+    assert [tuple(r)[1:] for r in got] == by_hand(texts, named, 13)
 
 
 def test_empty_tables_and_repeated_rows(spark):
