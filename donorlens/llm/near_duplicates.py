@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.llm import corpus
-from donorlens.llm.runs import cut
+from donorlens.llm.runs import cut, packed, unpacked
 from donorlens.llm.shared_arrays import make_folder, map_array, write_array
 from donorlens.llm.words import Words, hashed_words, mix
 from donorlens.operators.components import connected_components
@@ -83,7 +83,7 @@ def _count_shingles(size: int, ranges: int):
             found = cut(hashes, ranges)
             return pa.record_batch(
                 [pa.array([k for k, _, _ in found], pa.int32()),
-                 pa.array([hashes[a:b].tobytes() for _, a, b in found], pa.binary()),
+                 pa.array([packed(hashes[a:b]) for _, a, b in found], pa.binary()),
                  pa.array([counts[a:b].astype(np.uint32).tobytes() for _, a, b in found], pa.binary())],
                 names=["bucket", "hashes", "counts"])
 
@@ -105,7 +105,7 @@ RECURRING = np.dtype([("hash", "<u8"), ("docs", "<u4")])
 def _store_recurring(folder: str):
     """Store a range's shingles that more than one document has; all others have one."""
     def run(table: pa.Table) -> pa.Table:
-        hashes = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("hashes")])
+        hashes = np.concatenate([unpacked(x.as_buffer()) for x in table.column("hashes")])
         counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("counts")])
         order = np.argsort(hashes, kind="stable")
         hashes, counts = hashes[order], counts[order]

@@ -21,6 +21,16 @@ def cut(sorted_hashes: np.ndarray, ranges: int) -> list[tuple[int, int, int]]:
     return [(k, int(edges[k]), int(edges[k + 1])) for k in np.flatnonzero(np.diff(edges))]
 
 
+def packed(sorted_hashes: np.ndarray) -> bytes:
+    """Hashes with all first bytes in front, then all second ones, and so on: the highest hardly change and compress well."""
+    return np.ascontiguousarray(sorted_hashes.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """What `packed` was given."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def members(sorted_set: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which values a sorted array contains."""
     if not len(sorted_set):
