@@ -13,36 +13,45 @@ from pyspark.sql import functions as F
 from donorlens.llm import corpus, decontamination, near_duplicates, packing, quality_rules, site_lines
 
 
-ROW = "row_key"
+# Marks the column that holds the rows' keys. Its name depends on the columns that the documents have.
+KEY = {"key of the row": True}
+
+
+def _key(docs: DataFrame) -> str | None:
+    return next((field.name for field in docs.schema if field.metadata == KEY), None)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """`docs` with a unique key per row, stored with it so that it never changes."""
-    return docs if ROW in docs.columns else corpus.stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    name = corpus.free_name(docs, "row_key")
+    return docs if _key(docs) else corpus.stored(docs.select("*", F.monotonically_increasing_id().alias(name, metadata=KEY)))
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
     """`docs` with the row's key as doc_id: ids can be null or repeated, and every row needs a verdict of its own."""
-    return docs.withColumn("doc_id", F.col(ROW))
+    return docs.withColumn("doc_id", F.col(_key(docs)))
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of `docs` whose key is a doc_id of `kept`."""
-    return docs.join(kept.select(F.col("doc_id").alias("kept_row")), F.col(ROW) == F.col("kept_row"), "left_semi")
+    name = corpus.free_name(docs, "kept_row")
+    return docs.join(kept.select(F.col("doc_id").alias(name)), F.col(_key(docs)) == F.col(name), "left_semi")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the learned quality rules."""
     docs = _keyed(docs)
-    labels = corpus.read_table(spark, sf_dir, "labels").join(docs.select("doc_id", ROW), "doc_id").withColumn("doc_id", F.col(ROW))
-    return _only(docs, quality_rules.judge_quality(_by_row(docs), labels.drop(ROW)).where("kept"))
+    rows = docs.select(F.col("doc_id").alias("labelled"), F.col(_key(docs)).alias("row"))
+    labels = corpus.read_table(spark, sf_dir, "labels").join(rows, F.col("doc_id") == F.col("labelled"))
+    return _only(docs, quality_rules.judge_quality(_by_row(docs), labels.withColumn("doc_id", F.col("row"))).where("kept"))
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that many sites repeat; those that hold nothing else go."""
     docs = _keyed(docs)
-    cleaned = site_lines.drop_widespread_lines(_by_row(docs.withColumn("given_id", F.col("doc_id"))))
-    return cleaned.withColumn("doc_id", F.col("given_id")).select(docs.columns).where(F.trim("text") != "")
+    given = corpus.free_name(docs, "given_id")
+    cleaned = site_lines.drop_widespread_lines(_by_row(docs.withColumn(given, F.col("doc_id"))))
+    return cleaned.withColumn("doc_id", F.col(given)).select(docs.columns).where(F.trim("text") != "")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
