@@ -230,6 +230,8 @@ def _packed(tokenizer_file: str, size: int, end_id: int):
                     lot, held = [], 0
         if lot:
             yield from placed()
+        # The worker lives on; what its texts took is free for other tasks of the machine.
+        pa.default_memory_pool().release_unused()
 
     return run
 
