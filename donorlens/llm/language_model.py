@@ -7,12 +7,16 @@ discounts per level, for counts of one, two and more, are set from the counts th
 A text's first word has only the start before it; pairs at the start count as often as
 they occur.
 
-Spark counts the triples: tasks send sorted arrays of 64-bit hashes per hash range, and
-each range becomes one file of sorted hashes with counts. A second pass over the corpus
+Spark counts the triples: tasks send the gaps between sorted hashes, one row per hash
+range, and each range becomes one file of sorted hashes with counts. A second pass over the corpus
 looks up every triple that occurs and sums, per pair, what depends on the number of
 different triples: adding 1/count at each occurrence gives one per triple. A third pass
 does the same per word with the pairs. Workers map these files into memory and look runs
 up by binary search; memory in use does not grow with the model.
+
+Gaps and files leave out the bits of a hash that its range implies, and the lowest ones.
+What remains is 46 bits or more within a range. As ranges are added when the corpus grows,
+the chance of taking one run for another stays below one in a million.
 """
 
 from __future__ import annotations
@@ -27,21 +31,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.llm import corpus
-from donorlens.llm.runs import cut
+from donorlens.llm.runs import cut, packed, range_start, unpacked
 from donorlens.llm.shared_arrays import make_folder, map_array, write_array
 from donorlens.llm.words import hashed_words, mix, slices
 from donorlens.sources import store
 
 BEGIN, END = np.uint64(0x5BD1E995A7C3F10D), np.uint64(0xC2B2AE3D27D4EB4F)
 RANGES_PER_PARTITION = 2
+MOST_RANGES = 65536
 FLUSH = 4_000_000
 WORDS_FLUSH = 1_500_000
 LOT_BYTES = 8_000_000
-TRIPLE = np.dtype([("hash", "<u8"), ("count", "<u4")])
+# A range's hashes are kept as 32 bits each, below an index of so many bits.
+INDEX_BITS = 14
+TRIPLE = np.dtype([("hash", "<u8"), ("count", "<u8")])
 # Per pair: occurrences, different words before it, and discounts of triples it begins.
-PAIR = np.dtype([("hash", "<u8"), ("count", "<u4"), ("follows", "<f4"), ("discounts", "<f8")])
+PAIR = np.dtype([("hash", "<u8"), ("count", "<u8"), ("follows", "<f8"), ("discounts", "<f8")])
 # Per word: occurrences as a token, what the pairs it begins count, different words before it, and discounts of those pairs.
 WORD = np.dtype([("hash", "<u8"), ("tokens", "<f8"), ("begins", "<f8"), ("follows", "<f8"), ("discounts", "<f8")])
+SENT = "bucket int, n long, records binary"
 
 
 @dataclass
@@ -92,20 +100,84 @@ def _summed(parts: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _dropped_bits(ranges: int) -> np.uint64:
+    """How many low bits of a hash are left out, so that its place in a range fits the index and 32 bits."""
+    return np.uint64(65 - ranges.bit_length() - INDEX_BITS - 32)
+
+
+def _places(hashes: np.ndarray, bucket: int, ranges: int) -> np.ndarray:
+    """Where in their hash range hashes lie, from 0."""
+    return (hashes - range_start(bucket, ranges)) >> _dropped_bits(ranges)
+
+
 def _sent(records: np.ndarray, ranges: int) -> pa.RecordBatch:
-    """One row per hash range, its records column by column so that they compress."""
+    """One row per hash range: the gaps between its hashes, then the other columns."""
     found = cut(records["hash"], ranges)
-    blobs = [b"".join(records[name][a:b].tobytes() for name in records.dtype.names) for _, a, b in found]
-    return pa.record_batch([pa.array([k for k, _, _ in found], pa.int32()), pa.array(blobs, pa.binary())],
-                           names=["bucket", "records"])
+    blobs = []
+    for k, a, b in found:
+        gaps = np.diff(_places(records["hash"][a:b], k, ranges), prepend=np.uint64(0))
+        columns = [gaps, *(np.ascontiguousarray(records[name][a:b]) for name in records.dtype.names[1:])]
+        blobs.append(pa.compress(b"".join(map(packed, columns)), "zstd", asbytes=True))
+    return pa.record_batch([pa.array([k for k, _, _ in found], pa.int32()), pa.array([b - a for _, a, b in found], pa.int64()),
+                            pa.array(blobs, pa.binary())], names=["bucket", "n", "records"])
+
+
+def _received(blob: bytes, n: int, kind: np.dtype) -> np.ndarray:
+    """Records as sent, with their places in the range for hashes."""
+    out, data = np.empty(n, kind), pa.decompress(blob, n * kind.itemsize, "zstd", asbytes=True)
+    for i, name in enumerate(kind.names):
+        out[name] = unpacked(data[8 * n * i:8 * n * (i + 1)]).view(kind[name])
+    out["hash"] = np.cumsum(out["hash"])
+    return out
 
 
-def _received(blob: bytes, kind: np.dtype) -> np.ndarray:
-    out, at = np.empty(len(blob) // kind.itemsize, kind), 0
-    for name in kind.names:
-        part = np.frombuffer(blob, kind[name], len(out), at)
-        out[name], at = part, at + part.nbytes
-    return out
+@dataclass
+class Held:
+    """Records of a hash range: sorted places, and for each the number of its values among all different ones."""
+
+    index: np.ndarray
+    places: np.ndarray
+    values: np.ndarray
+    which: np.ndarray
+
+    @staticmethod
+    def write(path: str, records: np.ndarray) -> None:
+        """Store records sorted by place: sizes, different values, index, places, numbers of values."""
+        alike = np.zeros(len(records), np.uint64)
+        for name in records.dtype.names[1:]:
+            alike = mix(alike * np.uint64(0x9E3779B97F4A7C15) + np.ascontiguousarray(records[name]).view(np.uint64))
+        _, first, which = np.unique(alike, return_index=True, return_inverse=True)
+        edges = np.arange((1 << INDEX_BITS) + 1, dtype=np.uint64) << np.uint64(32)
+        parts = [np.array([len(records), len(first)], np.int64), records[first],
+                 np.searchsorted(records["hash"], edges).astype(np.uint32), records["hash"].astype(np.uint32),
+                 which.astype(np.min_scalar_type(len(first)))]
+        write_array(path, np.frombuffer(b"".join(x.tobytes() for x in parts), np.uint8))
+
+    @staticmethod
+    def read(path: str, kind: np.dtype) -> "Held":
+        data, at = map_array(path, np.dtype(np.uint8)), 0
+
+        def part(n: int, of: np.dtype) -> np.ndarray:
+            nonlocal at
+            at += n * of.itemsize
+            return data[at - n * of.itemsize:at].view(of)
+
+        n, different = map(int, part(2, np.dtype(np.int64)))
+        values = part(different, kind)
+        index = part((1 << INDEX_BITS) + 1, np.dtype(np.uint32))
+        return Held(index, part(n, np.dtype(np.uint32)), values, part(n, np.min_scalar_type(different)))
+
+    def find(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the places are held, and the records of those."""
+        block, low = (places >> np.uint64(32)).astype(np.int64), places.astype(np.uint32)
+        at, end = self.index[block].astype(np.int64), self.index[block + 1].astype(np.int64)
+        last, top = end, len(self.places) - 1
+        for _ in range(int((end - at).max()).bit_length()):
+            middle = (at + end) >> 1
+            below = (at < end) & (self.places[np.minimum(middle, top)] < low)
+            at, end = np.where(below, middle + 1, at), np.where(below, end, middle)
+        same = (at < last) & (self.places[np.minimum(at, top)] == low)
+        return same, self.values[self.which[at[same]]]
 
 
 def _stored_range(folder: str, kind: np.dtype):
@@ -113,11 +185,12 @@ def _stored_range(folder: str, kind: np.dtype):
     level = "follows" if "follows" in kind.names else "count"
 
     def run(table: pa.Table) -> pa.Table:
-        records = _summed([_received(x.as_py(), kind) for x in table.column("records")])
+        records = _summed([_received(x.as_py(), n.as_py(), kind) for x, n in zip(table.column("records"), table.column("n"))])
         if level == "follows":
             records["follows"] = np.rint(records["follows"])
+            records["discounts"] = np.round(records["discounts"], 10)  # equal sums differ in their last bits
         path = f"{folder}/{uuid.uuid4().hex}"
-        write_array(path, records)
+        Held.write(path, records)
         return pa.table({"bucket": table.column("bucket")[:1], "path": [path],
                          "of": [[int((records[level] == n).sum()) for n in (1, 2, 3, 4)]],
                          "total": [float(records[level].sum())],
@@ -147,7 +220,7 @@ class Table:
     kind: np.dtype
     ranges: int
     paths: dict[int, str]
-    mapped: dict[int, np.ndarray] = field(default_factory=dict)
+    mapped: dict[int, Held] = field(default_factory=dict)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The record of every hash; zeros where there is none."""
@@ -157,11 +230,9 @@ class Table:
             if k not in self.paths:
                 continue
             if k not in self.mapped:
-                self.mapped[k] = map_array(self.paths[k], self.kind)
-            held, own = self.mapped[k], wanted[a:b]
-            at = np.minimum(np.searchsorted(held["hash"], own), len(held) - 1)
-            same = held["hash"][at] == own
-            found[a:b][same] = held[at[same]]
+                self.mapped[k] = Held.read(self.paths[k], self.kind)
+            same, records = self.mapped[k].find(_places(wanted[a:b], k, self.ranges))
+            found[a:b][same] = records
         return found[back]
 
 
@@ -281,17 +352,16 @@ def _build(rows: DataFrame, folder: str, kind: np.dtype, ranges: int) -> tuple[T
 def train(texts: DataFrame) -> Model:
     """A model of the column text; null texts count as empty ones. Its files stay in the shared folder."""
     spark = texts.sparkSession
-    ranges = corpus.parallelism(spark) * RANGES_PER_PARTITION
+    ranges = min(corpus.parallelism(spark) * RANGES_PER_PARTITION, MOST_RANGES)
     folder = make_folder(f"{store.shared_root(spark)}/language_models/{uuid.uuid4().hex}")
     texts = texts.select(F.col("text").cast("string"))
-    sent = "bucket int, records binary"
-    triples, of, _ = _build(texts.mapInArrow(_count_triples(ranges), sent), folder, TRIPLE, ranges)
+    triples, of, _ = _build(texts.mapInArrow(_count_triples(ranges), SENT), folder, TRIPLE, ranges)
     triple_discounts = _discounts(of)
     counted = _sums(_count_pairs(triples, triple_discounts), FLUSH, ranges)
-    pairs, of, _ = _build(texts.mapInArrow(counted, sent), folder, PAIR, ranges)
+    pairs, of, _ = _build(texts.mapInArrow(counted, SENT), folder, PAIR, ranges)
     pair_discounts = _discounts(of)
     counted = _sums(_count_words(pairs, pair_discounts), WORDS_FLUSH, ranges)
-    words, of, totals = _build(texts.mapInArrow(counted, sent), folder, WORD, ranges)
+    words, of, totals = _build(texts.mapInArrow(counted, SENT), folder, WORD, ranges)
     word_discounts = _discounts(of)
     different = totals["total"]
     taken = word_discounts[1] * of[0] + word_discounts[2] * of[1] + word_discounts[3] * (totals["words"] - of[0] - of[1])

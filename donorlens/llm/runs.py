@@ -15,6 +15,11 @@ def range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return ((hashes >> np.uint64(48)) * np.uint64(ranges) >> np.uint64(16)).astype(np.int64)
 
 
+def range_start(bucket: int, ranges: int) -> np.uint64:
+    """The smallest hash in a hash range."""
+    return np.uint64(-(-(bucket << 16) // ranges) << 48)
+
+
 def cut(sorted_hashes: np.ndarray, ranges: int) -> list[tuple[int, int, int]]:
     """(range, from, to) for each hash range that a sorted array touches."""
     edges = np.searchsorted(range_of(sorted_hashes, ranges), np.arange(ranges + 1))

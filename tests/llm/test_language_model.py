@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from donorlens.llm import shared_arrays
-from donorlens.llm.language_model import BEGIN, TRIPLE, Lot, _lots, score_documents, train
+from donorlens.llm.language_model import BEGIN, TRIPLE, Held, Lot, _lots, _places, _received, _sent, score_documents, train
 from tests.llm.builders import ODD_TEXTS, documents
 
 
@@ -68,3 +68,21 @@ def test_arrays_from_a_store_that_is_not_mounted(tmp_path, monkeypatch):
     shared_arrays.write_array(uri, np.array([(int(BEGIN), 3)], TRIPLE))
     monkeypatch.setattr(shared_arrays, "LocalFileSystem", str)
     assert shared_arrays.map_array(uri, TRIPLE)["count"].tolist() == [3]
+
+
+@pytest.mark.parametrize("ranges", [1, 7, 24, 65536])
+def test_hashes_and_counts_survive_sending_and_storing(tmp_path, ranges):
+    rng = np.random.default_rng(ranges)
+    edges = np.array([0, 1 << 40, 2**64 - 1], np.uint64)
+    records = np.empty(5003, TRIPLE)
+    records["hash"] = np.sort(np.r_[edges, rng.integers(0, 2**64, 5000, np.uint64)])
+    records["count"] = rng.choice([1, 1, 1, 2, 3_000_000_000, 2**40], len(records))
+    sent, at = _sent(records, ranges).to_pylist(), 0
+    for row in sent:
+        got, own = _received(row["records"], row["n"], TRIPLE), records[at:at + row["n"]]
+        Held.write(f"{tmp_path}/x", got)
+        same, found = Held.read(f"{tmp_path}/x", TRIPLE).find(_places(own["hash"], row["bucket"], ranges))
+        assert same.all() and found["count"].tolist() == own["count"].tolist()
+        assert not Held.read(f"{tmp_path}/x", TRIPLE).find(got["hash"] ^ np.uint64(1 << 9))[0].any()
+        at += row["n"]
+    assert at == len(records)
