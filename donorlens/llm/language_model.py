@@ -49,7 +49,7 @@ TRIPLE = np.dtype([("hash", "<u8"), ("count", "<u8")])
 PAIR = np.dtype([("hash", "<u8"), ("count", "<u8"), ("follows", "<f8"), ("discounts", "<f8")])
 # Per word: occurrences as a token, what the pairs it begins count, different words before it, and discounts of those pairs.
 WORD = np.dtype([("hash", "<u8"), ("tokens", "<f8"), ("begins", "<f8"), ("follows", "<f8"), ("discounts", "<f8")])
-SENT = "bucket int, n long, records binary"
+SENT = "bucket int, n long, different long, records binary"
 
 
 @dataclass
@@ -110,24 +110,37 @@ def _places(hashes: np.ndarray, bucket: int, ranges: int) -> np.ndarray:
     return (hashes - range_start(bucket, ranges)) >> _dropped_bits(ranges)
 
 
+def _different(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The records that differ in more than their hashes, and for every record which of them it is like."""
+    alike = np.zeros(len(records), np.uint64)
+    for name in records.dtype.names[1:]:
+        alike = mix(alike * np.uint64(0x9E3779B97F4A7C15) + np.ascontiguousarray(records[name]).view(np.uint64))
+    _, first, which = np.unique(alike, return_index=True, return_inverse=True)
+    return records[first], which
+
+
 def _sent(records: np.ndarray, ranges: int) -> pa.RecordBatch:
-    """One row per hash range: the gaps between its hashes, then the other columns."""
-    found = cut(records["hash"], ranges)
-    blobs = []
-    for k, a, b in found:
+    """One row per hash range: the gaps between its hashes, the different values, and which of them each hash has."""
+    for name in records.dtype.names[1:]:
+        if records.dtype[name].kind == "f":
+            records[name] = np.round(records[name], 10)  # equal sums differ in their last bits
+    rows = []
+    for k, a, b in cut(records["hash"], ranges):
         gaps = np.diff(_places(records["hash"][a:b], k, ranges), prepend=np.uint64(0))
-        columns = [gaps, *(np.ascontiguousarray(records[name][a:b]) for name in records.dtype.names[1:])]
-        blobs.append(pa.compress(b"".join(map(packed, columns)), "zstd", asbytes=True))
-    return pa.record_batch([pa.array([k for k, _, _ in found], pa.int32()), pa.array([b - a for _, a, b in found], pa.int64()),
-                            pa.array(blobs, pa.binary())], names=["bucket", "n", "records"])
+        values, which = _different(records[a:b])
+        data = packed(gaps) + packed(which.astype(np.uint64)) + values.tobytes()
+        rows.append((k, b - a, len(values), pa.compress(data, "zstd", asbytes=True)))
+    columns = zip(*rows) if rows else [()] * 4
+    return pa.record_batch([pa.array(x, of) for x, of in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
+                           names=["bucket", "n", "different", "records"])
 
 
-def _received(blob: bytes, n: int, kind: np.dtype) -> np.ndarray:
+def _received(row: dict, kind: np.dtype) -> np.ndarray:
     """Records as sent, with their places in the range for hashes."""
-    out, data = np.empty(n, kind), pa.decompress(blob, n * kind.itemsize, "zstd", asbytes=True)
-    for i, name in enumerate(kind.names):
-        out[name] = unpacked(data[8 * n * i:8 * n * (i + 1)]).view(kind[name])
-    out["hash"] = np.cumsum(out["hash"])
+    n = row["n"]
+    data = pa.decompress(row["records"], 16 * n + row["different"] * kind.itemsize, "zstd", asbytes=True)
+    out = np.frombuffer(data, kind, offset=16 * n)[unpacked(data[8 * n:16 * n])]
+    out["hash"] = np.cumsum(unpacked(data[:8 * n]))
     return out
 
 
@@ -143,14 +156,11 @@ class Held:
     @staticmethod
     def write(path: str, records: np.ndarray) -> None:
         """Store records sorted by place: sizes, different values, index, places, numbers of values."""
-        alike = np.zeros(len(records), np.uint64)
-        for name in records.dtype.names[1:]:
-            alike = mix(alike * np.uint64(0x9E3779B97F4A7C15) + np.ascontiguousarray(records[name]).view(np.uint64))
-        _, first, which = np.unique(alike, return_index=True, return_inverse=True)
+        values, which = _different(records)
         edges = np.arange((1 << INDEX_BITS) + 1, dtype=np.uint64) << np.uint64(32)
-        parts = [np.array([len(records), len(first)], np.int64), records[first],
+        parts = [np.array([len(records), len(values)], np.int64), values,
                  np.searchsorted(records["hash"], edges).astype(np.uint32), records["hash"].astype(np.uint32),
-                 which.astype(np.min_scalar_type(len(first)))]
+                 which.astype(np.min_scalar_type(len(values)))]
         write_array(path, np.frombuffer(b"".join(x.tobytes() for x in parts), np.uint8))
 
     @staticmethod
@@ -185,7 +195,7 @@ def _stored_range(folder: str, kind: np.dtype):
     level = "follows" if "follows" in kind.names else "count"
 
     def run(table: pa.Table) -> pa.Table:
-        records = _summed([_received(x.as_py(), n.as_py(), kind) for x, n in zip(table.column("records"), table.column("n"))])
+        records = _summed([_received(row, kind) for row in table.to_pylist()])
         if level == "follows":
             records["follows"] = np.rint(records["follows"])
             records["discounts"] = np.round(records["discounts"], 10)  # equal sums differ in their last bits

@@ -79,7 +79,7 @@ def test_hashes_and_counts_survive_sending_and_storing(tmp_path, ranges):
     records["count"] = rng.choice([1, 1, 1, 2, 3_000_000_000, 2**40], len(records))
     sent, at = _sent(records, ranges).to_pylist(), 0
     for row in sent:
-        got, own = _received(row["records"], row["n"], TRIPLE), records[at:at + row["n"]]
+        got, own = _received(row, TRIPLE), records[at:at + row["n"]]
         Held.write(f"{tmp_path}/x", got)
         same, found = Held.read(f"{tmp_path}/x", TRIPLE).find(_places(own["hash"], row["bucket"], ranges))
         assert same.all() and found["count"].tolist() == own["count"].tolist()
