@@ -39,12 +39,20 @@ def monthly_giving_summary(t: Tables, tz: str = C.DEFAULT_TZ) -> DataFrame:
     )
 
 
-def member_totals(t: Tables) -> DataFrame:
-    """Per lowercased email: total of valid amounts, charge count and last gift instant."""
-    return _valid(t).groupBy(F.col("email_l").alias("email")).agg(
-        C.money(F.sum("amount")).alias("total"),
-        F.count(F.lit(1)).alias("charges"),
-        F.max("creation_date").alias("last_gift"),
+def member_totals(t: Tables, window: C.ReportWindow | None = None) -> DataFrame:
+    """Per lowercased email: total of valid amounts, charge count and last gift instant.
+
+    Charges are summed per customer before they meet the customers, so that a customer
+    with a large share of all charges takes part in the join as one row.
+    """
+    per_customer = R.charges_with_detail(t, succeeded=True, unrefunded=True, window=window).groupBy("id_customer").agg(
+        F.sum("amount").alias("total"), F.count(F.lit(1)).alias("charges"), F.max("creation_date").alias("last_gift")
+    )
+    emails = R.customers(t).select("id_customer", C.lower_email("email").alias("email"))
+    return per_customer.join(emails, "id_customer").groupBy("email").agg(
+        C.money(F.sum("total")).alias("total"),
+        F.sum("charges").alias("charges"),
+        F.max("last_gift").alias("last_gift"),
     )
 
 
@@ -231,12 +239,10 @@ def member_rfm_scores(t: Tables, as_of, tz: str = C.DEFAULT_TZ) -> DataFrame:
     """
     w = C.ReportWindow.of(start=None, as_of=as_of, tz=tz)
     ref = C.utc_of_local(w.as_of, tz)
-    v = _valid(t).where(C.in_window("creation_date", w))
-    per = v.groupBy(F.col("email_l").alias("email")).agg(
-        F.max("creation_date").alias("_last"),
-        F.count(F.lit(1)).alias("frequency"),
-        C.money(F.sum("amount")).alias("monetary"),
-    ).select("email", S.whole_days(F.col("_last"), ref).alias("recency_days"), "frequency", "monetary")
+    per = member_totals(t, w).select(
+        "email", S.whole_days(F.col("last_gift"), ref).alias("recency_days"),
+        F.col("charges").alias("frequency"), F.col("total").alias("monetary"),
+    )
     total = per.select(F.count(F.lit(1))).scalar()
 
     def score(df: DataFrame, order: list, name: str) -> DataFrame:

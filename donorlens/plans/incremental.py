@@ -10,9 +10,12 @@ or after its detail, customer or copies. The stored state holds:
 * append-only parts, one per batch, of the charge details (reduced to what a
   later charge needs), customers and subscription rows.
 
-A batch adds its parts, matches new and pending charges against every detail
-seen so far, folds the matches into the cells and rebuilds the overview from the
-cells (one row per customer, kind and amount, not per charge). The new cells,
+A batch adds its parts and matches its charges against the details. These are
+stored by ranges of their ids, and only ranges in which the batch has charges are
+read. Pending charges found nothing among earlier details, so they are matched
+against the batch's own ones only. The matches are folded into the cells, and the
+overview is rebuilt from the cells (one row per customer, kind and amount, not per
+charge). The new cells,
 pending charges and overview are committed as one version tagged with the batch
 number. A batch already committed is skipped, and a batch interrupted before its
 commit leaves no trace readers can see, so re-running it is safe.
@@ -22,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +36,7 @@ from donorlens.sources import store
 from donorlens.sources.tables import SCHEMAS, Tables, tables_from_frames
 
 STATE = "overview_state"
+DETAILS_PER_RANGE = 10_000_000
 
 # Per-batch parts kept for charges and subscriptions that arrive later.
 PART_SCHEMAS = {
@@ -41,6 +45,7 @@ PART_SCHEMAS = {
         T.StructField("creation_date", T.TimestampNTZType()),
         T.StructField("valid", T.BooleanType()),
         T.StructField("description", T.StringType()),
+        T.StructField("id_range", T.LongType()),
     ]),
     "dim_customer": SCHEMAS["dim_customer"],
     "fact_subscription": SCHEMAS["fact_subscription"],
@@ -61,10 +66,15 @@ CELL_SCHEMA = T.StructType([
 ])
 
 
-def _batch_parts(batch: Tables) -> dict[str, DataFrame]:
+def _id_range(size: int) -> Column:
+    return F.floor(F.col("id_charge_detail") / F.lit(size)).alias("id_range")
+
+
+def _batch_parts(batch: Tables, details_per_range: int = DETAILS_PER_RANGE) -> dict[str, DataFrame]:
     valid = C.status_is("status", C.SUCCEEDED) & (F.col("is_refunded") == 0)
     details = batch.dim_charge_detail.select(
-        "id_charge_detail", "creation_date", F.coalesce(valid, F.lit(False)).alias("valid"), "description"
+        "id_charge_detail", "creation_date", F.coalesce(valid, F.lit(False)).alias("valid"), "description",
+        _id_range(details_per_range),
     )
     return {
         "details": details,
@@ -74,32 +84,45 @@ def _batch_parts(batch: Tables) -> dict[str, DataFrame]:
     }
 
 
-def _read_parts(spark: SparkSession, home: str, part: str, upto: int) -> DataFrame:
+def _read_parts(spark: SparkSession, home: str, part: str, upto: int, since: int = 0) -> DataFrame:
     schema = T.StructType(PART_SCHEMAS[part].fields + [T.StructField("b", T.IntegerType())])
-    return spark.read.schema(schema).parquet(f"{home}/parts/{part}").where(F.col("b") <= upto).drop("b")
+    return spark.read.schema(schema).parquet(f"{home}/parts/{part}").where(F.col("b").between(since, upto)).drop("b")
+
+
+def details_for(spark: SparkSession, home: str, upto: int, charges: DataFrame, details_per_range: int) -> DataFrame:
+    """Details of batches up to `upto` in the id ranges that the charges fall in."""
+    ranges = [r.id_range for r in charges.select(_id_range(details_per_range)).distinct().collect()]
+    return _read_parts(spark, home, "details", upto).where(F.col("id_range").isin(ranges))
 
 
 def merge_overview_batch(spark: SparkSession, home: str, batch_no: int, batch: Tables,
-                         tz: str = C.DEFAULT_TZ) -> bool:
+                         tz: str = C.DEFAULT_TZ, details_per_range: int = DETAILS_PER_RANGE) -> bool:
     """Fold batch number `batch_no` (0, 1, 2, ...) into the stored overview.
 
-    Returns False when that batch was already committed.
+    Returns False when that batch was already committed. `details_per_range` must be the
+    same for all batches.
     """
     done = store.current_tag(spark, home, STATE)
     if done is not None and int(done) >= batch_no:
         return False
     if (done is None and batch_no != 0) or (done is not None and int(done) != batch_no - 1):
         raise ValueError(f"batch {batch_no} does not follow the committed batch {done}")
-    for part, df in _batch_parts(batch).items():
-        df.write.mode("overwrite").parquet(f"{home}/parts/{part}/b={batch_no}")
-    details = _read_parts(spark, home, "details", batch_no)
+    for part, df in _batch_parts(batch, details_per_range).items():
+        writer = df.write.mode("overwrite")
+        if part == "details":
+            writer = writer.partitionBy("id_range")
+        writer.parquet(f"{home}/parts/{part}/b={batch_no}")
     previous_pending = store.read_current_part(spark, home, STATE, "pending", PENDING_SCHEMA)
     previous_cells = store.read_current_part(spark, home, STATE, "cells", CELL_SCHEMA)
     incoming = batch.fact_charge.select("id_customer", "id_charge_detail", "amount")
-    if previous_pending is not None:
-        incoming = incoming.unionByName(previous_pending)
+    details = details_for(spark, home, batch_no, incoming, details_per_range)
     matched = incoming.join(details, "id_charge_detail", "inner")
     pending = incoming.join(details.select("id_charge_detail"), "id_charge_detail", "left_anti")
+    if previous_pending is not None:
+        arrived = _read_parts(spark, home, "details", batch_no, since=batch_no)
+        matched = matched.unionByName(previous_pending.join(arrived, "id_charge_detail", "inner"))
+        pending = pending.unionByName(
+            previous_pending.join(arrived.select("id_charge_detail"), "id_charge_detail", "left_anti"))
     new_cells = members.customer_cells(matched.where(F.col("valid")))
     cells = new_cells if previous_cells is None else new_cells.unionByName(previous_cells)
     cells = members.merge_cells(cells)

@@ -14,11 +14,14 @@ off, without loss or double counting.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from donorlens.functions import columns as C
 from donorlens.operators import relations as R
@@ -94,6 +97,7 @@ def _result(spark: SparkSession, home: str, table: str, empty_schema: str) -> Da
 
 
 BREAKDOWN_SCHEMA = "journee string, information_extraite string, quantite bigint, dollars decimal(18,2)"
+CHURN_SCHEMA = "journee string, n bigint, usd decimal(28,2)"
 
 
 def stream_charge_dedup(spark: SparkSession, source: StreamSource, root: str | None = None) -> DataFrame:
@@ -177,31 +181,38 @@ def stream_total_one_time(spark: SparkSession, source: StreamSource, t: Tables,
     return _result(spark, home, "result", BREAKDOWN_SCHEMA)
 
 
+def _count_once(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Dollars of a subscription's newly arrived cancellations on a day; it counts if it had none there before."""
+    amounts = [a for part in events for a in part["amount"].dropna()]
+    yield pd.DataFrame({"journee": [key[0]], "n": [int(not state.exists)], "usd": [sum(amounts) if amounts else None]})
+    state.update((True,))
+
+
 def stream_recurring_churn(spark: SparkSession, source: StreamSource, w: C.ReportWindow,
                            root: str | None = None) -> DataFrame:
     """Daily cancellations maintained as events stream in.
 
-    Two streaming queries over the same events: distinct ids per UTC day (after
-    deduplicating (day, id)) and dollars over every delivered row. Each keeps one
-    row per day as output and both are joined on the day when read.
+    The stream remembers which subscriptions were cancelled on which UTC day. Each batch
+    yields what it adds to the days' counts and dollars; both are added to the stored days
+    and committed together.
     """
     home = _home(spark, "recurring_churn", source, root, w)
-    events = source.read(spark).where(C.in_window("canceled_at", w)).withColumn(
-        "journee", C.day_string(C.utc_day("canceled_at"))
+    events = source.read(spark).where(C.in_window("canceled_at", w)).select(
+        C.day_string(C.utc_day("canceled_at")).alias("journee"), "id", "amount"
     )
-    ids = events.select("journee", "id").dropDuplicates(["journee", "id"]).groupBy("journee").agg(
-        F.count(F.lit(1)).alias("n")
+    added = events.groupBy("journee", "id").applyInPandasWithState(
+        _count_once, CHURN_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
     )
-    usd = events.groupBy("journee").agg(F.sum("amount").alias("usd"))
-    _run(ids.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(home, "ids", lambda b: b)),
-         f"{home}/checkpoint-ids")
-    _run(usd.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(home, "dollars", lambda b: b)),
-         f"{home}/checkpoint-dollars")
-    n = _result(spark, home, "ids", "journee string, n bigint")
-    d = _result(spark, home, "dollars", "journee string, usd decimal(28,2)")
-    return n.join(d, "journee", "full_outer").select(
+
+    def add_up(batch: DataFrame) -> DataFrame:
+        days = _result(spark, home, "days", CHURN_SCHEMA).unionByName(batch)
+        return days.groupBy("journee").agg(F.sum("n").alias("n"), F.sum("usd").cast("decimal(28,2)").alias("usd"))
+
+    writer = added.writeStream.outputMode("append").foreachBatch(_publish_each_batch(home, "days", add_up))
+    _run(writer, f"{home}/checkpoint")
+    return _result(spark, home, "days", CHURN_SCHEMA).select(
         "journee", F.lit(daily.LABEL_CHURN).alias("information_extraite"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("quantite"), C.money(F.col("usd")).alias("dollars"),
+        F.col("n").alias("quantite"), C.money(F.col("usd")).alias("dollars"),
     )
 
 
@@ -231,17 +242,50 @@ GLOBAL_STATS_SCHEMA = (
     "email string, prenom string, nom_de_famille string, genre string, nbs_de_txns_globales bigint, "
     "montant_global decimal(18,2), montant_global_moyen decimal(18,2), premiere_txn string, derniere_txn string"
 )
+PARTS_SCHEMA = "part int, folder string"
+
+
+def _replace_rows(batch: DataFrame, home: str, keys: list[str], parts: int, tag: str) -> None:
+    """Put the batch's rows in the place of stored ones with the same keys.
+
+    Stored rows are cut into parts by a hash of their keys. Only parts that the batch
+    touches are read and written anew; a small table of all parts' folders is then
+    published, which makes the new ones current at once.
+    """
+    spark = batch.sparkSession
+    part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+    with store.staged(batch) as rows:
+        folders = _part_folders(spark, home)
+        touched = [r.part for r in rows.select(part.alias("part")).distinct().collect()]
+        earlier = [folders[p] for p in touched if p in folders]
+        merged = rows
+        if earlier:
+            # Keys may be null (a missing gender), so rows match null-safely.
+            updated = rows.select(*[F.col(k).alias(f"_u{k}") for k in keys])
+            same = [F.col(k).eqNullSafe(F.col(f"_u{k}")) for k in keys]
+            stored = spark.read.schema(rows.schema).parquet(*earlier)
+            merged = stored.join(updated, same, "left_anti").unionByName(rows)
+        folder = f"{home}/parts/{uuid.uuid4().hex}"
+        if touched:
+            merged.withColumn("part", part).repartition("part").write.partitionBy("part").parquet(folder)
+        folders |= {p: f"{folder}/part={p}" for p in touched}
+        store.publish(spark.createDataFrame(sorted(folders.items()), PARTS_SCHEMA), home, "state", tag=tag)
+
+
+def _part_folders(spark: SparkSession, home: str) -> dict[int, str]:
+    return {r.part: r.folder for r in _result(spark, home, "state", PARTS_SCHEMA).collect()}
 
 
 def stream_member_global_stats(spark: SparkSession, source: StreamSource, t: Tables, tz: str = C.DEFAULT_TZ,
-                               root: str | None = None) -> DataFrame:
+                               root: str | None = None, parts: int = 64) -> DataFrame:
     """Per-identity giving statistics upserted as charges stream in.
 
     The streaming aggregation keeps exact running sums and counts per identity,
     so means are recomputed from totals, never averaged across batches. Each
-    batch's updated identities replace their stored rows (upsert by identity).
+    batch's updated identities replace their stored rows, in those of the `parts` stored
+    parts that hold them.
     """
-    home = _home(spark, "member_global_stats", source, root, tz)
+    home = _home(spark, "member_global_stats", source, root, tz, parts)
     details = R.charge_details(t, succeeded=True, unrefunded=True).select("id_charge_detail", "creation_date")
     cust = R.customers(t).select(
         "id_customer", C.lower_email("email").alias("email"),
@@ -263,25 +307,14 @@ def stream_member_global_stats(spark: SparkSession, source: StreamSource, t: Tab
         done = store.current_tag(spark, home, "state")
         if done is not None and int(done) >= batch_id:
             return
-        current = store.read_current(spark, home, "state")
-        if current is None:
-            merged = batch
-        else:
-            # Identity keys may be null (a missing gender), so rows match null-safely.
-            updated = batch.select(*[F.col(k).alias(f"_u{k}") for k in keys])
-            same = None
-            for k in keys:
-                eq = F.col(k).eqNullSafe(F.col(f"_u{k}"))
-                same = eq if same is None else same & eq
-            merged = current.join(updated, same, "left_anti").unionByName(batch)
-        store.publish(merged, home, "state", tag=str(batch_id))
+        _replace_rows(batch, home, keys, parts, str(batch_id))
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
     _run(writer, f"{home}/checkpoint")
-    state = store.read_current(spark, home, "state")
-    if state is None:
+    folders = _part_folders(spark, home)
+    if not folders:
         return spark.createDataFrame([], GLOBAL_STATS_SCHEMA)
-    return state.select(
+    return spark.read.parquet(*folders.values()).select(
         "email", "prenom", "nom_de_famille", "genre",
         F.col("_rows").cast("bigint").alias("nbs_de_txns_globales"),
         C.money(F.col("_sum")).alias("montant_global"),

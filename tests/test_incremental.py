@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from donorlens.plans import incremental, members
 from donorlens.sources.tables import SCHEMAS, TABLE_NAMES, Tables, conform, load_tables
+from tests.builders import charges, tables
 from tests.helpers import assert_same_rows, spark_rows
 from tests.slicing import write_batches
 
@@ -37,7 +38,7 @@ def test_incremental_overview(spark, scratch):
     batches = _batches(spark, tables_dir, scratch, 3)
     home = os.path.join(scratch, "state")
     for k, batch in enumerate(batches):
-        assert incremental.merge_overview_batch(spark, home, k, batch)
+        assert incremental.merge_overview_batch(spark, home, k, batch, details_per_range=1000)
         expected = spark_rows(members.member_overview(_so_far(batches, k)))
         assert_same_rows(spark_rows(incremental.current_overview(spark, home)), expected, f"after batch {k}")
     before = spark_rows(incremental.current_overview(spark, home))
@@ -47,6 +48,18 @@ def test_incremental_overview(spark, scratch):
     assert_same_rows(before, spark_rows(full), "whole tables")
 
 
+def test_only_id_ranges_with_charges_are_read(spark, scratch):
+    def batch(ids):
+        return tables(spark, **charges([(i, 1, "5.00", "2023-03-01 15:00:00", "succeeded", 0, "Don") for i in ids]))
+
+    for k, ids in enumerate([range(100), range(100, 200), [200]]):
+        incremental.merge_overview_batch(spark, scratch, k, batch(ids), details_per_range=50)
+    details = incremental.details_for(spark, scratch, 2, batch([120, 200]).fact_charge, 50)
+    assert details.count() == 51
+    plan = details._jdf.queryExecution().executedPlan().toString()
+    assert "id_range" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_resume_after_a_stop_before_commit(spark, scratch):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     batches = _batches(spark, tables_dir, scratch, 2)
