@@ -127,11 +127,6 @@ def first_cancellations(t: Tables) -> DataFrame:
     return t.cancelled_subscription.groupBy("id").agg(F.min("canceled_at").alias("canceled_at"))
 
 
-def dedup_fact_charges(t: Tables) -> DataFrame:
-    """One row per id_charge; repeated rows are identical copies."""
-    return t.fact_charge.dropDuplicates(["id_charge"])
-
-
 def ordered_string_agg(df: DataFrame, key: str, order_col: str, value_col: str,
                        sep: str = ", ", out: str = "joined", prefix_len: int = 6) -> DataFrame:
     """Per `key`, join the non-null `value_col` strings in ascending `order_col` order.
