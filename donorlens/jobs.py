@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.functions.columns import ReportWindow
 from donorlens.operators import relations as R
-from donorlens.plans import (approx, blocks, daily, finance, giving, identity, members, models, privacy, quality, scheduled,
-                             subscriptions)
+from donorlens.plans import (approx, blocks, daily, finance, giving, identity, members, models, privacy, quality, records,
+                             scheduled, subscriptions)
 from donorlens.sources import store
 from donorlens.streaming import streams
 from donorlens.sources.tables import load_tables
@@ -172,6 +172,40 @@ def pseudonymised_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return privacy.pseudonymised_tables(load_tables(spark, tables_dir), target, secret)
 
 
+def member_master_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the customer table with one name and gender per email and returns it."""
+    return _stored(records.member_master_records(load_tables(spark, tables_dir)), "dim_customer_one_name_per_email")
+
+
+def missing_email_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the customer table with recovered emails filled in and returns what was found."""
+    t = load_tables(spark, tables_dir)
+    recovered = store.kept(records.missing_email_recovery(t))
+    _stored(records.with_recovered_emails(t, recovered), "dim_customer_recovered_emails")
+    return recovered
+
+
+def recurring_charge_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes each subscription's payments as a stored table and returns the links they come from."""
+    t = load_tables(spark, tables_dir)
+    links = store.kept(subscriptions.recurring_charge_links(t))
+    _stored(subscriptions.subscription_payments(t, links), "subscription_payments")
+    return links
+
+
+def recurring_revenue_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subscriptions.recurring_revenue_movements(spark, load_tables(spark, tables_dir), STANDARD_RUN)
+
+
+def subscription_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subscriptions.subscription_lifetime_value(load_tables(spark, tables_dir), STANDARD_RUN.as_of, STANDARD_RUN.tz)
+
+
+def daily_report_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the alerts as a stored table and returns them."""
+    return _stored(daily.daily_report_alerts(spark, load_tables(spark, tables_dir), STANDARD_RUN), "daily_report_alerts")
+
+
 def member_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return giving.member_rfm_scores(load_tables(spark, tables_dir), STANDARD_RUN.as_of, STANDARD_RUN.tz)
 

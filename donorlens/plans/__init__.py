@@ -22,13 +22,12 @@ def reference_sql_names() -> list[str]:
 
 
 def reference_sql(name: str, window: ReportWindow) -> str:
-    """The DuckDB statement for query `name`, with the window's parameters filled in."""
+    """The DuckDB statement for query `name`, with the window's parameters filled in.
+
+    A statement can take the daily breakdown's as a table, with `$daily_breakdown`.
+    """
     as_of = window.as_of or dt.date(9999, 12, 31)
     start = window.start or dt.date(1, 1, 1)
-    text = (_HERE / f"{name}.sql").read_text()
-    return Template(text).substitute(
-        start=start.isoformat(),
-        as_of=as_of.isoformat(),
-        tz=window.tz,
-        cohort_start=window.cohort_year_start().isoformat(),
-    )
+    values = {"start": start.isoformat(), "as_of": as_of.isoformat(), "tz": window.tz, "cohort_start": window.cohort_year_start().isoformat()}
+    breakdown = Template((_HERE / "daily_breakdown.sql").read_text()).substitute(values)
+    return Template((_HERE / f"{name}.sql").read_text()).substitute(values, daily_breakdown=breakdown)

@@ -15,9 +15,10 @@ change results.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from donorlens.functions import columns as C
@@ -344,3 +345,28 @@ def same_day_signup_matches(t: Tables, w: C.ReportWindow) -> DataFrame:
         "id_charge", "id_subscription_detail", "id_customer", "charged_at", "subscription_amount",
         "subscription_status", C.local_day("charged_at", w.tz).alias("journee"),
     ).dropDuplicates(["id_charge", "id_subscription_detail"])
+
+
+USUAL_WEEKS = 8
+
+
+def daily_report_alerts(spark: SparkSession, t: Tables, w: C.ReportWindow, factor=3) -> DataFrame:
+    """Figures of the daily breakdown that are far from the median of the same weekday in the eight weeks before.
+
+    'high' and 'low' are off by more than `factor`; 'missing' has no row where one was usual.
+    """
+    as_of, factor = w.as_of or C.today_in(w.tz), F.lit(Decimal(str(factor)))
+    figure = F.when(F.col("information_extraite") == LABEL_ACTIVE_SUBSCRIBERS, F.col("quantite")).otherwise(F.col("dollars"))
+    figures = daily_breakdown(t, w).select(F.to_date("journee").alias("day"), "information_extraite", figure.alias("value"), F.lit(True).alias("reported"))
+    labels = F.explode(F.array(*[F.lit(label) for _, label in METRICS])).alias("information_extraite")
+    days = calendar(spark, w.start, as_of).select("day", labels).join(figures, ["day", "information_extraite"], "left")
+    days = days.withColumn("value", C.money(F.coalesce("value", F.lit(0))))
+    # Seven rows per day of the window, so each ordered pass is small.
+    weeks = Window.partitionBy("information_extraite", F.dayofweek("day")).orderBy("day").rowsBetween(-USUAL_WEEKS, -1)
+    past = F.sort_array(F.collect_list("value").over(weeks))
+    middle = F.get(past, F.lit(USUAL_WEEKS // 2 - 1)) + F.get(past, F.lit(USUAL_WEEKS // 2))
+    judged = days.withColumn("usual", (middle * F.lit(Decimal("0.5"))).cast("decimal(18,3)"))
+    value, usual = F.col("value"), F.col("usual")
+    alert = F.when(value > factor * usual, "high").when(F.col("reported").isNull(), "missing").when(factor * value < usual, "low")
+    return judged.where((F.col("day") >= F.lit(w.start + dt.timedelta(weeks=USUAL_WEEKS))) & (usual != 0)).select(
+        C.day_string(F.col("day")).alias("journee"), "information_extraite", alert.alias("alert"), "value", "usual").where("alert is not null")

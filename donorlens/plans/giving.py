@@ -10,7 +10,7 @@ range-partitioned global position instead of a single-partition window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from donorlens.functions import columns as C
@@ -136,15 +136,18 @@ AMOUNT_BANDS = [("<10", None), ("10-25", 10), ("25-50", 25), ("50-100", 50), ("1
                 ("250-1000", 250), (">=1000", 1000)]
 
 
+def amount_band(amount: Column) -> Column:
+    """The label of the band that an amount lies in; 'null' if it is missing."""
+    band = F.when(amount.isNull(), F.lit("null"))
+    for label, low in reversed(AMOUNT_BANDS[1:]):
+        band = band.when(amount >= F.lit(low), F.lit(label))
+    return band.otherwise(F.lit(AMOUNT_BANDS[0][0]))
+
+
 def gift_amount_distribution(t: Tables) -> DataFrame:
     """Histogram of valid amounts in fixed dollar bands, by gift kind."""
-    a = F.col("amount")
-    band = F.when(a.isNull(), F.lit("null"))
-    for label, low in reversed(AMOUNT_BANDS[1:]):
-        band = band.when(a >= F.lit(low), F.lit(label))
-    band = band.otherwise(F.lit(AMOUNT_BANDS[0][0]))
     kind = F.when(C.is_one_time("description"), F.lit("one_time")).otherwise(F.lit("other"))
-    return _valid(t).groupBy(kind.alias("kind"), band.alias("band")).agg(
+    return _valid(t).groupBy(kind.alias("kind"), amount_band(F.col("amount")).alias("band")).agg(
         F.count(F.lit(1)).alias("charges"), C.money(F.sum("amount")).alias("total")
     )
 

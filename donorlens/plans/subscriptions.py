@@ -19,6 +19,7 @@ from donorlens.functions import columns as C
 from donorlens.operators import relations as R
 from donorlens.operators import sequences as S
 from donorlens.plans import daily
+from donorlens.plans.giving import amount_band
 from donorlens.sources.tables import Tables
 
 
@@ -194,3 +195,106 @@ def churn_after_failed_payment(t: Tables) -> DataFrame:
         "id_subscription_detail", "id_customer", F.col("at").alias("canceled_at"),
         F.col("latest.id_charge").alias("last_charge"), F.col("latest.at").alias("last_charge_at"),
         F.col("latest.status").alias("last_status"), F.coalesce(F.col("latest.status") == "failed", F.lit(False)).alias("after_failure"))
+
+
+def recurring_revenue_movements(spark: SparkSession, t: Tables, w: C.ReportWindow) -> DataFrame:
+    """Per complete local month, committed monthly giving at its start and end, and what moved it.
+
+    A donor's pledge is the sum of its open subscriptions. Subscriptions become changes of the pledge in the
+    month in which they start or end, so donors are never paired with months in which nothing happens to them.
+    """
+    as_of = w.as_of or C.today_in(w.tz)
+    first = w.start if w.start.day == 1 else (w.start.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    before = (first - dt.timedelta(days=1)).replace(day=1)
+    created, cancelled = (F.trunc(C.local_time(c, w.tz), "month") for c in ("subscription_created", "canceled_at"))
+    amount = F.coalesce("subscription_amount", F.lit(0))
+    ever_open = cancelled.isNull() | (cancelled > created)
+    changes = F.array(F.struct(created.alias("month"), F.when(ever_open, amount).otherwise(0).alias("change")),
+                      F.struct(F.when(ever_open, cancelled).alias("month"), (-amount).alias("change")))
+    per_record = _subscriptions_with_first_cancel(t).select("id_customer", F.inline(changes)).where("month is not null").groupBy(
+        "id_customer", "month").agg(F.sum("change").alias("change"))
+    people = t.dim_customer.where(C.usable_email()).select("id_customer", C.lower_email().alias("email"))
+    per_donor = per_record.join(people, "id_customer", "left").groupBy(
+        "email", F.when(F.col("email").isNull(), F.col("id_customer")).alias("id"), "month").agg(F.sum("change").alias("change"))
+
+    history = Window.partitionBy("email", "id").orderBy("month")
+    pledges = per_donor.select("month", "change", F.sum("change").over(history).alias("closing"),
+                               (F.row_number().over(history) > 1).alias("known")).withColumn("opening", F.col("closing") - F.col("change"))
+    opening, closing = F.col("opening"), F.col("closing")
+    kind = (F.when((opening == 0) & (closing == 0), None).when(closing == 0, "stopped").when((opening == 0) & F.col("known"), "returned")
+            .when(opening == 0, "joined").when(closing > opening, "raised").when(closing < opening, "lowered"))
+    moved = ["joined", "returned", "raised", "lowered", "stopped"]
+    per_month = pledges.withColumn("kind", kind).groupBy(F.greatest("month", F.lit(before)).alias("month")).agg(
+        F.sum("change").alias("change"), F.sum((closing != 0).cast("int") - (opening != 0).cast("int")).alias("donors"),
+        *[F.sum(F.when(F.col("kind") == k, F.abs("change"))).alias(k) for k in moved])
+
+    months = daily.calendar(spark, before, as_of.replace(day=1), "month").where(F.dayofmonth("month") == 1)
+    # One row per month of the window, so the ordered pass is small.
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    change = F.coalesce("change", F.lit(0))
+    totals = months.join(per_month, "month", "left").select(
+        "*", F.sum(change).over(so_far).alias("closing"), F.sum(F.coalesce("donors", F.lit(0))).over(so_far).alias("giving"))
+    return totals.where(F.col("month") >= F.lit(first)).select(
+        F.date_format("month", "yyyy-MM").alias("month"), C.money(F.col("closing") - change).alias("opening"),
+        *[C.money(F.coalesce(k, F.lit(0))).alias(k) for k in moved], C.money(F.col("closing")).alias("closing"), F.col("giving").alias("donors"))
+
+
+def subscription_lifetime_value(t: Tables, as_of, tz: str = C.DEFAULT_TZ) -> DataFrame:
+    """Per band of monthly amount and month of life: how many subscriptions last, and what they bring in by then.
+
+    A survival curve over months of 30 days. Subscriptions still open count for the months they have completed.
+    """
+    ref = C.utc_of_local(C.ReportWindow.of(as_of=as_of, tz=tz).as_of, tz)
+    created, amount = F.col("subscription_created"), F.col("subscription_amount")
+    completed = F.floor(S.whole_days(created, ref) / 30)
+    ended = F.floor(S.whole_days(created, F.greatest(created, F.col("canceled_at"))) / 30) + 1
+    lives = _subscriptions_with_first_cancel(t).where(created < ref).select(
+        amount_band(amount).alias("band"), amount.alias("amount"), completed.alias("completed"),
+        F.when(F.col("canceled_at").isNotNull(), ended).alias("ended"))
+    # `last`: the last month in which the subscription is at risk, 0 if it has completed none.
+    last = F.least("completed", "ended").alias("last")
+    ends = lives.groupBy("band", last).agg(
+        F.count("*").alias("ends"), F.count_if(F.col("ended") <= F.col("completed")).alias("lost"), F.sum("amount").alias("amount"), F.count("amount").alias("amounts"))
+
+    # From here on there is one row per band and month.
+    band = Window.partitionBy("band")
+    months = ends.groupBy("band").agg(F.max("last").alias("months"), (F.sum("amount").cast("double") / F.sum("amounts")).alias("mean"))
+    months = months.where("months > 0").select("band", "mean", F.explode(F.sequence(F.lit(1).cast("bigint"), "months")).alias("last"))
+    curve = months.join(ends.select("band", "last", "ends", "lost"), ["band", "last"], "left").select(
+        "band", "mean", "last", F.coalesce("lost", F.lit(0)).alias("lost"),
+        F.sum("ends").over(band.orderBy("last").rowsBetween(0, Window.unboundedFollowing)).alias("at_risk"))
+    curve = curve.withColumn("survival", F.product(1 - F.col("lost") / F.col("at_risk")).over(
+        band.orderBy("last").rowsBetween(Window.unboundedPreceding, 0)))
+    payments = 1 + F.coalesce(F.sum("survival").over(band.orderBy("last").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    return curve.select("band", F.col("last").cast("int").alias("n"), "at_risk", "lost", "survival", (F.col("mean") * payments).alias("value"))
+
+
+def recurring_charge_links(t: Tables) -> DataFrame:
+    """Each recurring charge with the subscription of its customer that it most likely pays for.
+
+    Among the subscriptions open at the time, one of the same amount is preferred, then the one whose monthly
+    date is nearest, then the latest. Charges meet only their own customer's subscriptions, which are few, and
+    the pairs are reduced to one row per charge before anything is shuffled again.
+    """
+    charges = R.charges_with_detail(t).where(~C.mentions_unique("description")).select(
+        "id_charge", "id_customer", F.col("creation_date").alias("charged_at"), F.lower("charge_status").alias("status"), "amount").distinct()
+    owned = _subscriptions_with_first_cancel(t).drop("subscription_status")
+    charged, created = C.utc_day("charged_at"), C.utc_day("subscription_created")
+    is_open = (created <= charged) & (F.col("canceled_at").isNull() | (F.col("canceled_at") >= F.col("charged_at")))
+    month = (F.year(charged) - F.year(created)) * 12 + F.month(charged) - F.month(created)
+    away = F.least(*[F.abs(F.date_diff(F.add_months(created, F.greatest(month + near, F.lit(0))), charged)) for near in (-1, 0, 1)])
+    same = F.coalesce(F.col("amount") == F.col("subscription_amount"), F.lit(False))
+    fit = F.struct(same.alias("same"), (-away).alias("near"), "subscription_created", "id_subscription_detail")
+    pairs = charges.join(owned, "id_customer", "left").withColumn("fit", F.when(is_open, fit))
+    return pairs.groupBy("id_charge", "id_customer", "charged_at", "status").agg(
+        F.max("fit").alias("best"), F.count("fit").alias("candidates"), F.count_if(F.col("fit.same")).alias("same_amount")).select(
+        "id_charge", "id_customer", "charged_at", "status", F.col("best.id_subscription_detail").alias("id_subscription_detail"), "candidates", "same_amount")
+
+
+def subscription_payments(t: Tables, links: DataFrame) -> DataFrame:
+    """Per subscription: succeeded charges, and the last charge of any status, from `recurring_charge_links`."""
+    last = F.max(F.struct("charged_at", "id_charge", "status"))
+    paid = links.groupBy("id_subscription_detail").agg(F.count_if(F.col("status") == C.SUCCEEDED).alias("succeeded"), last.alias("last"))
+    return R.distinct_subscriptions(t).select("id_subscription_detail").join(paid, "id_subscription_detail", "left").select(
+        "id_subscription_detail", F.coalesce("succeeded", F.lit(0)).alias("succeeded_charges"), F.col("last.id_charge").alias("last_charge"),
+        F.col("last.charged_at").alias("last_charge_at"), F.col("last.status").alias("last_status"))
