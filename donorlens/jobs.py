@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.functions.columns import ReportWindow
 from donorlens.operators import relations as R
-from donorlens.plans import (approx, blocks, daily, finance, giving, identity, members, models, privacy, quality, records,
-                             scheduled, subscriptions)
+from donorlens.plans import (approx, blocks, daily, expected, finance, giving, identity, members, models, privacy, quality,
+                             records, scheduled, subscriptions)
 from donorlens.sources import store
 from donorlens.streaming import streams
 from donorlens.sources.tables import load_tables
@@ -201,6 +201,10 @@ def subscription_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFra
     return subscriptions.subscription_lifetime_value(load_tables(spark, tables_dir), STANDARD_RUN.as_of, STANDARD_RUN.tz)
 
 
+def expected_yearly_giving(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return expected.expected_yearly_giving(load_tables(spark, tables_dir), STANDARD_RUN.as_of, STANDARD_RUN.tz)
+
+
 def daily_report_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the alerts as a stored table and returns them."""
     return _stored(daily.daily_report_alerts(spark, load_tables(spark, tables_dir), STANDARD_RUN), "daily_report_alerts")
