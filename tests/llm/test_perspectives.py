@@ -18,9 +18,15 @@ def test_every_participant_is_the_assistant_once(spark):
     assert got[3, "ann", None].trained == []
 
 
-def test_long_dialogues_come_in_parts(spark):
-    turns = [(1, i, "ann" if i % 2 else "bob", f"{i}", "x") for i in range(1100)]
-    got = rotate_perspectives(spark.createDataFrame(turns, TURNS)).collect()
-    assert sorted((r.speaker, r.part) for r in got) == [(s, p) for s in ("ann", "bob") for p in range(3)]
-    assert sum(len(r.trained) for r in got) == 1100
+def test_long_dialogues_come_in_parts_that_open_with_what_came_before(spark):
+    turns = [(1, 0, "system", "Be brief.", "x")] + [(1, i, "ann" if i % 2 else "bob", f"no. {i}", "x") for i in range(1, 1024)]
+    got = {(r.speaker, r.part): r for r in rotate_perspectives(spark.createDataFrame(turns, TURNS)).collect()}
+    assert set(got) == {(s, p) for s in ("ann", "bob") for p in range(2)}
+    trained = [r.text[a:b] for r in got.values() for a, b in r.trained]
+    assert sorted(trained) == sorted(f"no. {i}<|end|>\n" for i in range(1, 1024))
+    for (speaker, part), row in got.items():
+        shown = [0, *range(256, 1024)] if part else range(512)
+        names = {turn: role for _, turn, role, *_ in turns}
+        head = lambda i: "<|system|>" if i == 0 else "<|assistant|>" if names[i] == speaker else f"<|user:{names[i]}|>"
+        assert row.text == "".join(f"{head(i)}\n{turns[i][3]}<|end|>\n" for i in shown)
     assert rotate_perspectives(spark.createDataFrame([], TURNS)).count() == 0
