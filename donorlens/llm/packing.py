@@ -28,6 +28,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 LOT_TOKENS = 8_000_000
 CACHED_WORDS = 1_000_000
+# How vocabularies mark the last token of a word.
+WORD_END = "</w>"
 _PIECES = ("doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long")
 
 
@@ -151,6 +153,9 @@ class CachedTokenizer:
 
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_file(file)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known = {"": b""}
 
     def _encode(self, words: list[str]) -> dict[str, bytes]:
@@ -163,10 +168,26 @@ class CachedTokenizer:
             found.update(zip(part, map(ids.__getitem__, map(slice, edges[:-1], edges[1:]))))
         return found
 
+    def _encode_letters(self, words: list[str]) -> dict[str, bytes]:
+        """Like `_encode`, for words of letters only. Each has one word end, so the faster call, which tells no words, will do."""
+        found: dict[str, bytes] = {}
+        for a in range(0, len(words), 1000):
+            part = words[a:a + 1000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+            if len(ends) == len(part):
+                edges = [0, *ends.tolist()]
+                found.update(zip(part, map(ids.tobytes().__getitem__, map(slice, edges[:-1], edges[1:]))))
+            else:  # a vocabulary without such ends
+                found.update(self._encode(part))
+        return found
+
     def _learn(self, words: list[str]) -> None:
         marked = {w: w[:-1] for w in words if w[-1] in ".," and w[-2:-1].lower()[-1:].isalpha()}
-        self.known.update(self._encode(
-            [w for w in dict.fromkeys([*(marked.get(w, w) for w in words), ".", ","]) if w not in self.known]))
+        new = [w for w in dict.fromkeys([*(marked.get(w, w) for w in words), ".", ","]) if w not in self.known]
+        letters = [w for w in new if w.lower().isalpha()]
+        self.known.update(self._encode_letters(letters))
+        self.known.update(self._encode([w for w in new if w not in self.known]))
         self.known.update({w: self.known[stem] + self.known[w[-1]] for w, stem in marked.items()})
 
     def ids(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
