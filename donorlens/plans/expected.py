@@ -11,41 +11,50 @@ from donorlens.operators import sequences as S
 from donorlens.sources import store
 from donorlens.sources.tables import Tables
 
-YEAR = 365 * S.MICROS_PER_DAY
-# Past years whose outcome is known and learned from.
-LEARNED_YEARS = 2
-# What the members of a group behave like: years since they last gave, in how many months of that year they gave,
+# Giving is summed per half-year, so that little more than a year of history is enough to learn from.
+HALF = 365 * S.MICROS_PER_DAY // 2
+# Ends of half-years, counted back from the run date, of which the year that followed is known and learned from.
+LEARNED = [2, 3, 4]
+# What the members of a group behave like: half-years since they last gave, in how many months of that one they gave,
 # how late in it, and whether that was a monthly contribution.
-GROUP = ["years_ago", "months", "latest_month", "monthly"]
+GROUP = ["halves_ago", "months", "latest_month", "monthly"]
 # The wider group, asked where the first has few members: one month of giving or several.
-WIDER = ["years_ago", "several"]
+WIDER = ["halves_ago", "several"]
 
 
-def _years(t: Tables, ref) -> DataFrame:
-    """email, year, months, latest_month, monthly, dollars: giving in each year of 365 days before `ref`, year 0 the last."""
+def _halves(t: Tables, ref) -> DataFrame:
+    """Each member's giving per half-year before `ref`, number 0 the last.
+
+    `steady` is what the half-year would have brought if every month with a gift had been the middle one, so that
+    a single very large gift isn't taken for a habit.
+    """
     charges = R.charges_with_detail(t, succeeded=True, unrefunded=True).where(F.col("creation_date") < ref).select(
         "id_charge", "id_customer", "creation_date", "amount", "description").distinct()
     ago = F.timestamp_diff("MICROSECOND", F.col("creation_date"), ref) - 1
-    month = F.floor((ago % YEAR) * 12 / YEAR).cast("int")
-    # Summed per customer record and month first: one with very many charges is twelve rows a year.
-    per_record = charges.groupBy("id_customer", F.floor(ago / YEAR).alias("year"), month.alias("month")).agg(
+    month = F.floor((ago % HALF) * 6 / HALF).cast("int")
+    # Summed per customer record and month first: one with very many charges is a row a month.
+    per_record = charges.groupBy("id_customer", F.floor(ago / HALF).alias("half"), month.alias("month")).agg(
         F.sum("amount").alias("dollars"), F.max(F.coalesce(C.is_recurring(), F.lit(False))).alias("monthly"))
-    return per_record.join(R.customers(t).select("id_customer", C.lower_email().alias("email")), "id_customer").groupBy("email", "year").agg(
-        F.count_distinct("month").alias("months"), F.min("month").alias("month"), F.max("monthly").alias("monthly"),
-        F.coalesce(F.sum("dollars"), F.lit(0)).alias("dollars"))
+    people = R.customers(t).select("id_customer", C.lower_email().alias("email"))
+    per_month = per_record.join(people, "id_customer").groupBy("email", "half", "month").agg(
+        F.coalesce(F.sum("dollars"), F.lit(0)).alias("dollars"), F.max("monthly").alias("monthly"))
+    return per_month.groupBy("email", "half").agg(
+        F.count("*").alias("months"), F.min("month").alias("month"), F.max("monthly").alias("monthly"),
+        F.sum("dollars").alias("dollars"), C.money(F.median("dollars") * F.count("*")).alias("steady"))
 
 
-def _states(years: DataFrame) -> DataFrame:
-    """Each member as seen at the end of year `seen`: its group, the dollars of the last year with a gift, and of the next year."""
-    seen = F.explode(F.array(*[F.lit(k) for k in range(LEARNED_YEARS + 1)])).alias("seen")
-    known = F.col("year") >= F.col("seen")
-    last = F.min(F.when(known, F.struct("year", "months", "month", "monthly", "dollars")))
-    following = F.sum(F.when(F.col("year") == F.col("seen") - 1, F.col("dollars")))
-    states = years.select("*", seen).groupBy("email", "seen").agg(last.alias("last"), F.coalesce(following, F.lit(0)).alias("following"))
+def _states(halves: DataFrame) -> DataFrame:
+    """Each member as seen at the end of half-year `seen`: its group, its last half-year with a gift, and the year that followed."""
+    half, seen = F.col("half"), F.col("seen")
+    last = F.min(F.when(half >= seen, F.struct("half", "months", "month", "monthly", "steady")))
+    following = F.sum(F.when(half.between(seen - 2, seen - 1), F.col("steady")))
+    states = halves.select("*", F.explode(F.array(*[F.lit(k) for k in [0, *LEARNED]])).alias("seen")).groupBy("email", "seen").agg(
+        last.alias("last"), F.coalesce(following, F.lit(0)).alias("following"), F.max("half").alias("oldest"),
+        F.coalesce(F.sum(F.when(half < 2, F.col("dollars"))), F.lit(0)).alias("given_before"))
     return states.where("last is not null").select(
-        "email", "seen", F.least(F.col("last.year") - F.col("seen"), F.lit(3)).alias("years_ago"), F.col("last.months").alias("months"),
-        F.least(F.floor(F.col("last.month") / 2), F.lit(3)).alias("latest_month"), F.col("last.monthly").alias("monthly"),
-        (F.col("last.months") > 1).alias("several"), F.col("last.dollars").alias("base"), "following")
+        "email", "seen", "oldest", "given_before", F.least(F.col("last.half") - seen, F.lit(5)).alias("halves_ago"), F.col("last.months").alias("months"),
+        F.least("last.month", F.lit(3)).alias("latest_month"), F.col("last.monthly").alias("monthly"),
+        (F.col("last.months") > 1).alias("several"), F.col("last.steady").alias("base"), "following")
 
 
 def _continued(states: DataFrame, group: list[str], name: str) -> DataFrame:
@@ -57,18 +66,19 @@ def _continued(states: DataFrame, group: list[str], name: str) -> DataFrame:
 def expected_yearly_giving(t: Tables, as_of, tz: str = C.DEFAULT_TZ) -> DataFrame:
     """Members by what they will probably give in the 365 days from `as_of` on.
 
-    Members are compared with those who had given in the same way one and two years earlier: what
-    followed then for each dollar is expected to follow now. Small groups lean on a wider one. Without
-    a year of history to learn from, members are expected to repeat their last year of giving.
+    Members are compared with those who had given in the same way a year and more earlier: what
+    followed then for each dollar is expected to follow now. Small groups lean on a wider one. Only
+    half-years that the charges cover whole are learned from; without any, members are expected to
+    repeat their last year.
     """
     ref = C.utc_of_local(C.ReportWindow.of(as_of=as_of, tz=tz).as_of, tz)
-    with store.staged(_states(_years(t, ref))) as states:
-        past, now = states.where("seen > 0"), states.where("seen = 0")
+    with store.staged(_states(_halves(t, ref))) as states:
+        oldest = states.agg(F.max("oldest")).first()[0] or 0
+        past, now = states.where((F.col("seen") > 0) & (F.col("seen") < oldest)), states.where("seen = 0")
         # A few hundred groups at most, whatever the number of members.
         now = now.join(_continued(past, GROUP, "close"), GROUP, "left").join(_continued(past, WIDER, "wide"), WIDER, "left")
-        wide = F.coalesce("wide.ratio", F.when(F.col("years_ago") == 0, 1.0).otherwise(0.0))
         n = F.coalesce("close.n", F.lit(0))
-        ratio = (n * F.coalesce("close.ratio", wide) + wide) / (n + 1)
-        expected = now.select("email", C.money(F.when(F.col("years_ago") == 0, F.col("base")).otherwise(0)).alias("given_before"),
-                              C.money(F.greatest(F.col("base").cast("double") * ratio, F.lit(0.0))).alias("expected"))
+        ratio = (n * F.coalesce("close.ratio", "wide.ratio", F.lit(0.0)) + F.col("wide.ratio")) / (n + 1)
+        learned = F.coalesce(F.col("base").cast("double") * ratio, F.col("given_before").cast("double"))
+        expected = now.select("email", C.money(F.col("given_before")).alias("given_before"), C.money(F.greatest(learned, F.lit(0.0))).alias("expected"))
         return S.global_position(expected, [F.desc("expected"), F.asc("email")]).withColumnRenamed("position", "rank")
