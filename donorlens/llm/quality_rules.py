@@ -30,14 +30,14 @@ MAX_CONDITIONS = 4
 _SPACE = r"[\x20\x09-\x0D]+"
 _WORD = r"[^\x20\x09-\x0D]"
 
-# Everything is a share, so that a rule means the same for short and long texts.
+# Everything is a share, so that a rule means the same for short and long texts. Texts without words have none.
 FEATURES = {
-    "word_length": lambda c: c("word_chars") / c("n_words"),
-    "symbols_per_word": lambda c: c("n_symbols") / c("n_words"),
-    "shouts_per_word": lambda c: c("n_shouts") / c("n_words"),
-    "capital_share": lambda c: c("n_capitals") / c("word_chars"),
-    "repeated_share": lambda c: c("n_repeat_words") / c("n_words"),
-    "distinct_share": lambda c: c("n_distinct_words") / c("n_words"),
+    "word_length": lambda c: F.try_divide(c("word_chars"), c("n_words")),
+    "symbols_per_word": lambda c: F.try_divide(c("n_symbols"), c("n_words")),
+    "shouts_per_word": lambda c: F.try_divide(c("n_shouts"), c("n_words")),
+    "capital_share": lambda c: F.try_divide(c("n_capitals"), c("word_chars")),
+    "repeated_share": lambda c: F.try_divide(c("n_repeat_words"), c("n_words")),
+    "distinct_share": lambda c: F.try_divide(c("n_distinct_words"), c("n_words")),
     "repeated_line_share": lambda c: c("n_dup_lines") / F.greatest(c("n_lines"), F.lit(1)),
 }
 

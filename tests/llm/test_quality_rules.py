@@ -44,6 +44,17 @@ def test_rules_find_planted_faults_and_spare_good_documents(spark):
     assert sum(r.kept for r, kind in unseen if kind != "good") <= 0.01 * len(unseen)
 
 
+def test_learned_rules_meet_documents_without_words(spark):
+    rng = random.Random(3)
+    low = [i % 4 == 0 for i in range(600)]
+    texts = [" ".join(w + "***" * bad for w in sentence(rng, 80).split()) for bad in low]
+    labels = spark.createDataFrame([(i, int(not bad), 0) for i, bad in enumerate(low)], LABELS)
+    got = judge_quality(documents(spark, [*texts, *ODD_TEXTS, "", " \n", None]), labels).orderBy("doc_id").collect()
+    assert [r.kept for r in got[:600]] == [not bad for bad in low]
+    assert {r.rule for r in got[:600]} > {None}
+    assert [(r.n_words, r.base_failed, r.rule, r.kept) for r in got[-3:]] == [(0, True, None, False)] * 3
+
+
 def test_without_labels_and_with_odd_rows(spark):
     docs = documents(spark, [*ODD_TEXTS, " ".join(f"w{i}" for i in range(50)), " ".join(f"w{i}" for i in range(49)), "a b c " * 40])
     none = spark.createDataFrame([], LABELS)
