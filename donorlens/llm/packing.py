@@ -27,7 +27,9 @@ from donorlens.llm.words import slices
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 LOT_TOKENS = 8_000_000
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+# Encoding takes about 15 bytes of memory for each byte of text at hand, so few are taken at a time.
+SLICE_BYTES = 2_000_000
 # How vocabularies mark the last token of a word.
 WORD_END = "</w>"
 _PIECES = ("doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long")
@@ -240,7 +242,7 @@ def _packed(tokenizer_file: str, size: int, end_id: int):
 
         for batch in batches:
             docs = batch.column("doc_id").to_pylist()
-            for row, texts in slices(batch.column("text")):
+            for row, texts in slices(batch.column("text"), SLICE_BYTES):
                 flat, bounds = tokenizer.ids(texts, end_id)
                 for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
                     lot += [(docs[row + i], n, p - a, min(size, b - p), flat[p:min(p + size, b)].tobytes())

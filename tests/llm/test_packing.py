@@ -1,10 +1,13 @@
 import os
 import random
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from donorlens.llm import packing
 from donorlens.llm.packing import CachedTokenizer, Sequences, pack, pack_documents
 from tests.llm.builders import ODD_TEXTS, documents, sentence
 
@@ -72,3 +75,15 @@ def test_pack_empty_and_full():
 
 def test_empty_table(spark):
     assert pack_documents(documents(spark, []), FILE).count() == 0
+
+
+def test_memory_does_not_grow_with_the_batch(monkeypatch):
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    batch = pa.record_batch([pa.array(range(4000), pa.int64()), pa.array(["one or two " * 400] * 4000)], names=["doc_id", "text"])
+    packing._tokenizer(FILE)
+    tracemalloc.start()
+    try:
+        assert sum(piece.num_rows for piece in packing._packed(FILE, 2048, 0)(iter([batch]))) == 4000
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
