@@ -147,3 +147,20 @@ def test_schema_mismatch_fails(spark):
     wrong = spark.createDataFrame([(1, "x")], "id_customer string, email string")
     with pytest.raises(SchemaMismatch):
         conform(wrong, SCHEMAS["dim_customer"], "dim_customer")
+
+
+def test_long_status_lists_join_the_overview_after_its_last_shuffle(spark, monkeypatch):
+    shared = [(i, f"cus_{i}", "Desk@example.org", f"N{i:03}", "L", "F", OLD) for i in range(60)]
+    t = tables(spark, dim_customer=[*shared, (99, "cus_99", "ann@example.org", "Ann", "Roy", "F", OLD)],
+               **charges([_gift(i, i) for i in [*range(60), 99]]),
+               fact_subscription=[(i, f"sub_{i:03}", money("5.00")) for i in [*range(60), 99]],
+               dim_subscription_detail=[(f"sub_{i:03}", "active" if i % 3 else "canceled", OLD) for i in [*range(60), 99]])
+    monkeypatch.setattr(members, "LONG_LIST", 100)
+    overview = members.member_overview(t)
+    statuses = ", ".join("active" if i % 3 else "canceled" for i in range(60))
+    got = [(r.email, r.prenom, r.statut_souscription, r.nb_subscription) for r in overview.collect()]
+    assert got == [("ann@example.org", "Ann", "canceled", 1)] + [("desk@example.org", f"N{i:03}", statuses, 60) for i in range(60)]
+    plan = overview._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.find("element_at") < plan.find("Repartition")
+    changed = t.replace(dim_customer=t.dim_customer.where("id_customer <> 7"))
+    assert members.overview_legacy_vs_revised(changed).count() == 0
