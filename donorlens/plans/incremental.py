@@ -95,6 +95,12 @@ def details_for(spark: SparkSession, home: str, upto: int, charges: DataFrame, d
     return _read_parts(spark, home, "details", upto).where(F.col("id_range").isin(ranges))
 
 
+def _members_so_far(spark: SparkSession, home: str, upto: int) -> Tables:
+    """The customers and subscriptions of batches up to `upto`; the other tables are empty."""
+    names = ("dim_customer", "fact_subscription", "dim_subscription_detail")
+    return tables_from_frames(spark, {name: _read_parts(spark, home, name, upto) for name in names})
+
+
 def merge_overview_batch(spark: SparkSession, home: str, batch_no: int, batch: Tables,
                          tz: str = C.DEFAULT_TZ, details_per_range: int = DETAILS_PER_RANGE) -> bool:
     """Fold batch number `batch_no` (0, 1, 2, ...) into the stored overview.
@@ -126,11 +132,7 @@ def merge_overview_batch(spark: SparkSession, home: str, batch_no: int, batch: T
     new_cells = members.customer_cells(matched.where(F.col("valid")))
     cells = new_cells if previous_cells is None else new_cells.unionByName(previous_cells)
     cells = members.merge_cells(cells)
-    so_far = tables_from_frames(spark, {
-        "dim_customer": _read_parts(spark, home, "dim_customer", batch_no),
-        "fact_subscription": _read_parts(spark, home, "fact_subscription", batch_no),
-        "dim_subscription_detail": _read_parts(spark, home, "dim_subscription_detail", batch_no),
-    })
+    so_far = _members_so_far(spark, home, batch_no)
     overview = members.overview_from_cells(
         members.identity_cells(cells, R.customers(so_far)), members.member_subscription_stats(so_far), tz
     )
@@ -141,7 +143,10 @@ def merge_overview_batch(spark: SparkSession, home: str, batch_no: int, batch: T
 def current_overview(spark: SparkSession, home: str) -> DataFrame | None:
     """The stored overview after the last committed batch, sorted by identity."""
     overview = store.read_current_part(spark, home, STATE, "overview")
-    return None if overview is None else overview.orderBy(*members.IDENTITY)
+    if overview is None:
+        return None
+    so_far = _members_so_far(spark, home, int(store.current_tag(spark, home, STATE)))
+    return members.in_identity_order(overview, members.member_subscription_stats(so_far))
 
 
 def member_overview_incremental(spark: SparkSession, batches: Iterable[Tables], home: str,
