@@ -150,7 +150,8 @@ class CachedTokenizer:
     are those of its words. Commas and full stops after a letter always start a new
     word piece too, which keeps the distinct words few. A letter whose lower case ends in
     a mark, such as a dotted capital I, doesn't count: the mark joins what follows. Worker processes live for many
-    tasks and keep what they have seen, up to `CACHED_WORDS` words.
+    tasks and keep what they have seen: after `CACHED_WORDS` words they begin anew, and take over from the words
+    before those that come again. So frequent words are never encoded twice.
     """
 
     def __init__(self, file: str):
@@ -159,6 +160,7 @@ class CachedTokenizer:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known = {"": b""}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, words: list[str]) -> dict[str, bytes]:
         found: dict[str, bytes] = {}
@@ -184,9 +186,15 @@ class CachedTokenizer:
                 found.update(self._encode(part))
         return found
 
+    def _unknown(self, words: list[str]) -> list[str]:
+        """Words never seen or long forgotten; older ones become known again."""
+        self.known.update({w: self.older[w] for w in words if w in self.older})
+        return [w for w in words if w not in self.known]
+
     def _learn(self, words: list[str]) -> None:
+        words = self._unknown(words)
         marked = {w: w[:-1] for w in words if w[-1] in ".," and w[-2:-1].lower()[-1:].isalpha()}
-        new = [w for w in dict.fromkeys([*(marked.get(w, w) for w in words), ".", ","]) if w not in self.known]
+        new = self._unknown(list(dict.fromkeys([*(marked.get(w, w) for w in words), ".", ","])))
         letters = [w for w in new if w.lower().isalpha()]
         self.known.update(self._encode_letters(letters))
         self.known.update(self._encode([w for w in new if w not in self.known]))
@@ -198,7 +206,7 @@ class CachedTokenizer:
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
+            self.older, self.known = self.known, {"": b""}
         own = list(map(self.known.get, words))
         if new := [w for w, ids in zip(words, own) if ids is None]:
             self._learn(new)

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from donorlens.llm import packing
@@ -87,3 +88,12 @@ def test_memory_does_not_grow_with_the_batch(monkeypatch):
         assert tracemalloc.get_traced_memory()[1] < 100e6
     finally:
         tracemalloc.stop()
+
+
+def test_words_that_come_again_are_not_encoded_anew(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 3)
+    tokenizer = CachedTokenizer(FILE)
+    first, _ = tokenizer.ids(pa.array(["one two three four"]), 0)
+    monkeypatch.setattr(tokenizer, "_encode_letters", lambda words: pytest.fail(f"encoded again: {words}") if words else {})
+    again, _ = tokenizer.ids(pa.array(["one two three four"]), 0)
+    assert again.tolist() == first.tolist()
