@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -245,26 +245,23 @@ GLOBAL_STATS_SCHEMA = (
 PARTS_SCHEMA = "part int, folder string"
 
 
-def _replace_rows(batch: DataFrame, home: str, keys: list[str], parts: int, tag: str) -> None:
-    """Put the batch's rows in the place of stored ones with the same keys.
+def _merge_rows(spark: SparkSession, new: DataFrame, home: str, keys: list[str], totals: list[Column], parts: int,
+                tag: str) -> None:
+    """Merge new rows into the stored ones with the same keys, by the aggregates `totals`.
 
-    Stored rows are cut into parts by a hash of their keys. Only parts that the batch
-    touches are read and written anew; a small table of all parts' folders is then
+    Stored rows are cut into parts by a hash of their keys. Only parts that the new rows
+    touch are read and written anew; a small table of all parts' folders is then
     published, which makes the new ones current at once.
     """
-    spark = batch.sparkSession
     part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
-    with store.staged(batch) as rows:
+    with store.staged(new) as rows:
         folders = _part_folders(spark, home)
         touched = [r.part for r in rows.select(part.alias("part")).distinct().collect()]
         earlier = [folders[p] for p in touched if p in folders]
         merged = rows
         if earlier:
-            # Keys may be null (a missing gender), so rows match null-safely.
-            updated = rows.select(*[F.col(k).alias(f"_u{k}") for k in keys])
-            same = [F.col(k).eqNullSafe(F.col(f"_u{k}")) for k in keys]
-            stored = spark.read.schema(rows.schema).parquet(*earlier)
-            merged = stored.join(updated, same, "left_anti").unionByName(rows)
+            both = spark.read.schema(rows.schema).parquet(*earlier).unionByName(rows)
+            merged = both.groupBy(*keys).agg(*totals).select(*[F.col(f.name).cast(f.dataType) for f in rows.schema])
         folder = f"{home}/parts/{uuid.uuid4().hex}"
         if touched:
             merged.withColumn("part", part).repartition("part").write.partitionBy("part").parquet(folder)
@@ -280,37 +277,37 @@ def stream_member_global_stats(spark: SparkSession, source: StreamSource, t: Tab
                                root: str | None = None, parts: int = 64) -> DataFrame:
     """Per-identity giving statistics upserted as charges stream in.
 
-    The streaming aggregation keeps exact running sums and counts per identity,
-    so means are recomputed from totals, never averaged across batches. Each
-    batch's updated identities replace their stored rows, in those of the `parts` stored
-    parts that hold them.
+    Exact sums and counts per identity are stored, so means are recomputed from totals, never
+    averaged across batches. Each batch is summed per customer record before the customers are
+    joined, so a record with very many charges is one row, and its totals are added to the stored
+    ones, in those of the `parts` stored parts that hold them. A stored batch is never added again.
     """
     home = _home(spark, "member_global_stats", source, root, tz, parts)
     details = R.charge_details(t, succeeded=True, unrefunded=True).select("id_charge_detail", "creation_date")
     cust = R.customers(t).select(
         "id_customer", C.lower_email("email").alias("email"),
         F.lower("firstname").alias("_fn"), F.lower("lastname").alias("_ln"), F.lower("gender").alias("_g"),
-        "firstname", "lastname", "gender",
-    )
-    charges = (
-        source.read(spark).select("id_customer", "id_charge_detail", "amount")
-        .join(details, "id_charge_detail").join(cust, "id_customer")
+        F.col("firstname").alias("prenom"), F.col("lastname").alias("nom_de_famille"), F.col("gender").alias("genre"),
     )
     keys = ["email", "_fn", "_ln", "_g"]
-    totals = charges.groupBy(*keys).agg(
-        F.min("firstname").alias("prenom"), F.min("lastname").alias("nom_de_famille"), F.min("gender").alias("genre"),
-        F.count(F.lit(1)).alias("_rows"), F.sum("amount").alias("_sum"), F.count("amount").alias("_n"),
-        F.min("creation_date").alias("_lo"), F.max("creation_date").alias("_hi"),
-    )
+    names = [F.min(c).alias(c) for c in ("prenom", "nom_de_famille", "genre")]
+    sums = [F.sum(c).alias(c) for c in ("_rows", "_sum", "_n")]
+    span = [F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         done = store.current_tag(spark, home, "state")
         if done is not None and int(done) >= batch_id:
             return
-        _replace_rows(batch, home, keys, parts, str(batch_id))
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
-    _run(writer, f"{home}/checkpoint")
+        # Read back by the caller's session: a stream's own one plans without adaptive execution.
+        with store.staged(batch, spark) as charges:
+            per_record = charges.join(details, "id_charge_detail").groupBy("id_customer").agg(
+                F.count(F.lit(1)).alias("_rows"), F.sum("amount").alias("_sum"), F.count("amount").alias("_n"),
+                F.min("creation_date").alias("_lo"), F.max("creation_date").alias("_hi"))
+            added = per_record.join(cust, "id_customer").groupBy(*keys).agg(*names, *sums, *span)
+            _merge_rows(spark, added, home, keys, [*names, *sums, *span], parts, str(batch_id))
+
+    charges = source.read(spark).select("id_customer", "id_charge_detail", "amount")
+    _run(charges.writeStream.foreachBatch(upsert), f"{home}/checkpoint")
     folders = _part_folders(spark, home)
     if not folders:
         return spark.createDataFrame([], GLOBAL_STATS_SCHEMA)
