@@ -25,6 +25,17 @@ def test_refresh_is_partitioned_and_repeatable(spark, scratch):
     assert any(name.startswith("journee=") for name in os.listdir(entry["path"]))
 
 
+def test_breakdowns_of_several_run_dates_read_the_charges_once_a_year(spark, monkeypatch):
+    t, read, charges = load_tables(spark, data_dir("sf0.001")), [], daily.succeeded_charges
+    windows = [ReportWindow(start=dt.date(2022, 11, 1), as_of=as_of, tz=WINDOW.tz)
+               for as_of in (dt.date(2022, 12, 31), dt.date(2023, 1, 31), dt.date(2023, 2, 1))]
+    expected = [spark_rows(daily.daily_breakdown(t, w)) for w in windows]
+    monkeypatch.setattr(daily, "succeeded_charges", lambda t, w: read.append(w.as_of) or charges(t, w))
+    for report, rows in zip(daily.daily_breakdowns(t, windows), expected, strict=True):
+        assert_same_rows(spark_rows(report), rows)
+    assert read == [dt.date(2022, 12, 31), dt.date(2023, 2, 1)]
+
+
 def test_a_nightly_run_that_stops_half_way_changes_nothing(spark, scratch, monkeypatch):
     tables = data_dir("sf0.001")
     scheduled.nightly_reports(spark, tables, scratch, as_of=dt.date(2023, 7, 1))
