@@ -7,7 +7,7 @@ import io
 import pytest
 
 from donorlens import jobs
-from donorlens.plans import daily, members
+from donorlens.plans import daily, members, models
 from donorlens.sources.tables import load_tables
 
 
@@ -44,3 +44,9 @@ def test_window_bounds_are_pushed_to_the_scan(t):
 def test_overview_reads_only_needed_columns(t):
     plan = _plan(members.member_overview(t))
     assert "amount_refunded" not in plan
+
+
+def test_segment_features_are_repeated_per_date_after_every_shuffle(t):
+    dates = models.first_days(jobs.STANDARD_RUN.start, jobs.STANDARD_RUN.as_of)
+    steps = _plan(models.segment_features_on(t, dates)).split("\n\n")[0]
+    assert steps.index("Generate") < steps.index("Exchange")
