@@ -16,6 +16,16 @@ def test_shuffles_start_with_parts_for_the_size_of_the_tables(spark):
     assert session.conf.get(FIRST_PARTS) == "50"
 
 
+def test_tasks_over_large_tables_read_a_bounded_share(spark):
+    shares = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes")
+    session = spark.newSession()
+    tables.fit_shuffles(session, tables.LARGE_PART)
+    assert [session.conf.get(name, None) for name in shares] == [None, None]
+    session.conf.set(shares[0], "8m")
+    tables.fit_shuffles(session, tables.LARGE_PART + 1)
+    assert [session.conf.get(name) for name in shares] == ["8m", str(tables.BYTES_PER_TASK)]
+
+
 def test_loading_large_tables_fits_the_shuffles(spark, scratch, monkeypatch):
     monkeypatch.setattr(tables, "BYTES_PER_PART", 10)
     session = spark.newSession()
