@@ -26,6 +26,16 @@ def test_tasks_over_large_tables_read_a_bounded_share(spark):
     assert [session.conf.get(name) for name in shares] == ["8m", str(tables.BYTES_PER_TASK)]
 
 
+def test_a_busy_customers_part_is_cut_once_it_exceeds_what_a_task_reads(spark):
+    skewed = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    session = spark.newSession()
+    tables.fit_shuffles(session, tables.LARGE_PART + 1)
+    assert session.conf.get(skewed) == str(tables.BYTES_PER_TASK)
+    session.conf.set(skewed, "32m")
+    tables.fit_shuffles(session, tables.LARGE_PART + 1)
+    assert session.conf.get(skewed) == "32m"
+
+
 def test_loading_large_tables_fits_the_shuffles(spark, scratch, monkeypatch):
     monkeypatch.setattr(tables, "BYTES_PER_PART", 10)
     session = spark.newSession()
