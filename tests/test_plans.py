@@ -2,13 +2,17 @@
 bounds reach the Parquet scans."""
 
 import contextlib
+import datetime as dt
 import io
+import re
+from decimal import Decimal
 
 import pytest
 
 from donorlens import jobs
 from donorlens.plans import daily, members, models
 from donorlens.sources.tables import load_tables
+from tests import builders
 
 
 def _plan(df):
@@ -50,3 +54,28 @@ def test_segment_features_are_repeated_per_date_after_every_shuffle(t):
     dates = models.first_days(jobs.STANDARD_RUN.start, jobs.STANDARD_RUN.as_of)
     steps = _plan(models.segment_features_on(t, dates)).split("\n\n")[0]
     assert steps.index("Generate") < steps.index("Exchange")
+
+
+@pytest.mark.parametrize("build, joined_on", [
+    (lambda t: daily.daily_renewed_one_time(t, jobs.STANDARD_RUN), "email"),
+])
+def test_rows_of_a_busy_customer_are_dealt_over_several_tasks(spark, build, joined_on):
+    session = spark.newSession()
+    for name, value in {"autoBroadcastJoinThreshold": "-1", "shuffle.partitions": "8",
+                        "adaptive.coalescePartitions.enabled": "false", "adaptive.advisoryPartitionSizeInBytes": "1k",
+                        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+                        "adaptive.skewJoin.skewedPartitionFactor": "2"}.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    n = 4000
+    owner = [1 if i % 2 else i for i in range(n)]
+    gift = dt.datetime(2022, 3, 1)
+    rows = builders.tables(
+        session,
+        dim_customer=[(i, f"cus_{i}", f"{i}@example.org", None, None, None, dt.datetime(2020, 1, 1)) for i in range(n)],
+        fact_charge=[(i, owner[i], i, Decimal(5), Decimal(0)) for i in range(n)],
+        dim_charge_detail=[(i, gift + dt.timedelta(minutes=i), "succeeded", 0, "Contribution unique") for i in range(n)],
+    )
+    report = build(rows)
+    report.collect()
+    plan = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert re.search(rf"SortMergeJoin\(skew=true\) \[{joined_on}#", plan)
