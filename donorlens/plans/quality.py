@@ -219,15 +219,13 @@ def validate_source_tables(t: Tables) -> DataFrame:
                         .select(*_tag(name, "duplicate_key"), "v"))
         refs = ORPHAN_RULES.get(name)
         if refs:
-            flagged = df
-            cond = None
-            for i, (col, ref_table, ref_col) in enumerate(refs):
-                keys = t.get(ref_table).select(F.col(ref_col).alias(col)).where(F.col(col).isNotNull()).distinct()
-                flagged = flagged.join(keys.withColumn(f"_hit{i}", F.lit(True)), col, "left")
-                miss = F.col(f"_hit{i}").isNull()
-                cond = miss if cond is None else cond | miss
-            measures.append(flagged.agg(F.count(F.when(cond, F.lit(1))).alias("v"))
-                            .select(*_tag(name, "orphan_reference"), "v"))
+            # Rows less those whose references all match. Semi joins need no distinct keys, so Spark can deal
+            # the rows of one busy customer over several tasks.
+            matched = df
+            for col, ref_table, ref_col in refs:
+                matched = matched.join(t.get(ref_table).select(F.col(ref_col).alias(col)), col, "left_semi")
+            signed = df.select(F.lit(1).alias("n")).unionByName(matched.select(F.lit(-1).alias("n")))
+            measures.append(signed.agg(F.sum("n").alias("v")).select(*_tag(name, "orphan_reference"), "v"))
     stacked = reduce(DataFrame.unionByName, measures)
     sizes = stacked.where(F.col("rule") == F.lit("table_rows")).select(
         "table_name", F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("table_rows")

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from donorlens import jobs
-from donorlens.plans import daily, members, models
+from donorlens.plans import daily, members, models, quality
 from donorlens.sources.tables import load_tables
 from tests import builders
 
@@ -58,6 +58,7 @@ def test_segment_features_are_repeated_per_date_after_every_shuffle(t):
 
 @pytest.mark.parametrize("build, joined_on", [
     (lambda t: daily.daily_renewed_one_time(t, jobs.STANDARD_RUN), "email"),
+    (quality.validate_source_tables, "id_customer"),
 ])
 def test_rows_of_a_busy_customer_are_dealt_over_several_tasks(spark, build, joined_on):
     session = spark.newSession()
